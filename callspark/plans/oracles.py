@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) for the named queries, gathered from beside each
+query's code. Views carry the table names."""
+
+ORACLE_SQL: dict[str, str] = {}
