@@ -30,3 +30,10 @@ def duration_from_length(chars: Column) -> Column:
     """Seconds at 5 characters a word, 150 words a minute, plus 20%."""
     seconds = F.floor(chars.cast("double") / CHARS_PER_WORD / WORDS_PER_MINUTE * 60)
     return F.floor(seconds * PAUSE_FACTOR_CHARS).cast("int")
+
+
+# Reference SQL (DuckDB).
+DURATION_FROM_LENGTH_SQL = """
+SELECT call_id, floor(floor(length(transcript_text) / 5 / 150 * 60) * 1.2)::INTEGER AS estimated_seconds
+FROM stored_calls
+"""

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from callspark.functions.rounding import CONFIDENCE, MONEY_TOTAL
-from callspark.functions.text import WS, normalize_quotes, spark_pattern
-from callspark.rules import AMOUNT_LIMIT, DEFAULT_RULES, ScoringRules
+from callspark.functions.text import WS, WS_RE2, normalize_quotes, spark_pattern
+from callspark.rules import AMOUNT_LIMIT, AMOUNT_PATTERN, DEFAULT_RULES, ScoringRules
 
 PRODUCT_MAX_CHARS = 255
 PHRASE_MAX_CHARS = 255
@@ -190,3 +190,68 @@ def score_calls(df: DataFrame, text: str = "transcript_text", rules: ScoringRule
     staged = _with_text(df, text, rules)
     staged = _sentiment_stage(_upsell_stage(_conversion_stage(staged, rules), rules), rules)
     return _drop_work(staged)
+
+
+# Reference SQL (DuckDB, RE2) over a ``stored_calls`` view, built from the default rules.
+def _re2(patterns: tuple[str, ...]) -> str:
+    return "|".join(patterns).replace(r"\s", WS_RE2).replace("'", "''")
+
+
+DETECT_CONVERSION_SQL = f"""
+WITH m AS (
+    SELECT call_id, transcript_text AS t, lower(transcript_text) AS l,
+           regexp_extract(lower(transcript_text), '{_re2(DEFAULT_RULES.conversion_patterns)}', 0) AS p
+    FROM stored_calls
+)
+SELECT call_id, p <> '' AS is_conversion, CASE WHEN p <> '' THEN left(p, 255) END AS conversion_phrase,
+       CASE WHEN p <> '' THEN least(0.7 + ((strpos(l, p) - 1) / length(t)) * 0.3, 1.0) ELSE 0.0 END
+           AS conversion_confidence
+FROM m
+"""
+
+EXTRACT_UPSELL_SQL = f"""
+WITH c AS (
+    SELECT call_id, transcript_text AS t, lower(transcript_text) AS l,
+           regexp_extract(lower(transcript_text), '{_re2(DEFAULT_RULES.upsell_patterns)}', 0) AS cue
+    FROM stored_calls
+),
+w AS (SELECT *, greatest(strpos(l, cue) - 1 - 100, 0) AS s0,
+             least(strpos(l, cue) - 1 + length(cue) + 100, length(t)) AS e0 FROM c),
+a AS (SELECT *, CASE WHEN cue <> '' THEN regexp_extract(substr(t, s0 + 1, e0 - s0), '{AMOUNT_PATTERN}', 0)
+                     ELSE '' END AS amt FROM w)
+SELECT call_id, cue <> '' AND amt <> '' AS has_upsell,
+       CASE WHEN cue <> '' AND amt <> '' THEN try_cast(replace(amt, ',', '') AS DECIMAL(20, 2))
+            ELSE 0.00 END AS upsell_amount,
+       CASE WHEN cue <> '' AND amt <> '' THEN
+            left(array_to_string(list_transform(list_filter(string_split_regex(cue, '{WS_RE2}+'), lambda x: x <> ''),
+                 lambda x: upper(x[1]) || lower(x[2:])), ' '), 255) END AS upsell_product
+FROM a
+"""
+
+
+def _word_list(words: tuple[str, ...]) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+ANALYZE_SENTIMENT_SQL = f"""
+WITH t AS (
+    SELECT call_id, regexp_extract_all(lower(coalesce(transcript_text, '')), '{DEFAULT_RULES.token_pattern}') AS tok
+    FROM stored_calls
+),
+s AS (
+    SELECT call_id, list_transform(tok, lambda x, i:
+        (CASE WHEN list_contains({_word_list(DEFAULT_RULES.positive_words)}, x) THEN 1
+              WHEN list_contains({_word_list(DEFAULT_RULES.negative_words)}, x) THEN -1 ELSE 0 END)
+        * (CASE WHEN (i > 1 AND list_contains({_word_list(DEFAULT_RULES.negation_words)}, tok[i - 1]))
+                  OR (i > 2 AND list_contains({_word_list(DEFAULT_RULES.negation_words)}, tok[i - 2]))
+                THEN -1 ELSE 1 END)) AS v
+    FROM t
+),
+c AS (SELECT call_id, len(list_filter(v, lambda x: x = 1)) AS p, len(list_filter(v, lambda x: x = -1)) AS n FROM s)
+SELECT call_id,
+       CASE WHEN p + n = 0 THEN 'neutral' WHEN (p - n) / (p + n) > 0.2 THEN 'positive'
+            WHEN (p - n) / (p + n) < -0.2 THEN 'negative' ELSE 'neutral' END AS sentiment_score,
+       CASE WHEN p + n = 0 THEN 0.5 ELSE least(p + n, 20) / 20 END AS sentiment_confidence,
+       p::INTEGER AS positive_keywords_count, n::INTEGER AS negative_keywords_count
+FROM c
+"""

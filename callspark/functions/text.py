@@ -66,3 +66,35 @@ def normalize_agent_name(name: Column) -> Column:
 def normalize_quotes(text: Column) -> Column:
     """Replace curly single and double quotes by ASCII ones, one character for one."""
     return F.translate(text, "".join(CURLY_QUOTES), "".join(CURLY_QUOTES.values()))
+
+
+# Reference SQL (DuckDB, RE2 regular expressions) -------------------------------------
+# The white-space class above in RE2 syntax.
+WS_RE2 = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+CONTROL_RE2 = r"[\x00-\x1F\x7F-\x{9F}]"
+
+
+def clean_text_sql(expr: str) -> str:
+    """DuckDB expression cleaning the text expression ``expr`` as :func:`clean_text`."""
+    collapsed = f"regexp_replace(coalesce({expr}, ''), '{WS_RE2}+', ' ', 'g')"
+    return f"trim(regexp_replace({collapsed}, '{CONTROL_RE2}', '', 'g'), ' ')"
+
+
+def title_words_sql(expr: str) -> str:
+    """DuckDB expression raising the first character of each space-separated word and
+    lowering the rest, joining with single spaces."""
+    words = f"list_filter(string_split({expr}, ' '), lambda w: w <> '')"
+    return f"array_to_string(list_transform({words}, lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+
+
+CLEAN_TEXT_SQL = f"""
+SELECT source_file, line_no, transcript_text AS raw, {clean_text_sql('transcript_text')} AS cleaned
+FROM call_records
+"""
+
+NORMALIZE_AGENT_NAME_SQL = f"""
+SELECT DISTINCT agent_name AS raw_name,
+       CASE WHEN agent_name IS NULL OR agent_name = '' THEN 'Unknown Agent'
+            ELSE {title_words_sql(clean_text_sql('agent_name'))} END AS agent_name
+FROM call_records
+"""

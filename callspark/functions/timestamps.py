@@ -35,3 +35,20 @@ def format_landing_timestamp(ts: Column) -> Column:
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.date_format(ts, "SSSSSS")
     return F.when(micros == "000000", whole).otherwise(F.concat(whole, F.lit("."), micros))
+
+
+# Reference SQL (DuckDB): the same shape check, separator normalised, then a cast.
+_SHAPE_RE2 = (
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[Tt]|"
+    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+)"
+    r"[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(?:\.[0-9]{1,6})?$"
+)
+_SEPARATOR_RE2 = (
+    r"[Tt]|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+)
+PARSE_TIMESTAMP_SQL = f"""
+SELECT DISTINCT timestamp AS raw,
+       CASE WHEN regexp_full_match(timestamp, '{_SHAPE_RE2}') AND NOT starts_with(timestamp, '0000')
+            THEN try_cast(regexp_replace(timestamp, '{_SEPARATOR_RE2}', ' ') AS TIMESTAMP) END AS call_timestamp
+FROM call_records WHERE timestamp IS NOT NULL
+"""

@@ -72,3 +72,21 @@ def calls_of_agent(facts: DataFrame, agent: str, start: dt.datetime, end: dt.dat
 def zoneless(value: dt.datetime):
     """A TIMESTAMP_NTZ literal of a naive datetime, independent of any time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+# Reference SQL (DuckDB) over the table views.
+PENDING_CALLS_SQL = """
+SELECT s.* FROM stored_calls AS s
+WHERE NOT EXISTS (SELECT 1 FROM call_facts AS f WHERE f.call_id = s.call_id)
+"""
+
+NEWEST_PENDING_SQL = f"""
+{PENDING_CALLS_SQL}
+ORDER BY s.call_timestamp DESC NULLS LAST, s.call_id
+LIMIT 100
+"""
+
+ORPHAN_FACTS_SQL = """
+SELECT f.call_id, f.agent_name, f.call_timestamp FROM call_facts AS f
+WHERE NOT EXISTS (SELECT 1 FROM stored_calls AS s WHERE s.call_id = f.call_id)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callspark.functions.rounding import MONEY_TOTAL
+from callspark.operators.summaries import REFRESHED_AGENT_SUMMARY_SQL, REFRESHED_DAILY_SUMMARY_SQL
 
 MIN_CALLS_TO_RANK = 5
 COACHING_QUEUE_SIZE = 3
@@ -241,3 +242,95 @@ def approx_distinct_calls(clean: DataFrame, relative_error: float = 0.01) -> Dat
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("call_id", relative_error).cast("double").alias("distinct_calls_estimate"),
     )
+
+
+# Reference SQL (DuckDB) over the table views.
+
+TOP_PERFORMERS_SQL = f"""
+WITH summary AS ({REFRESHED_AGENT_SUMMARY_SQL})
+SELECT agent_name, total_calls, total_conversions, conversion_rate, total_upsell_amount,
+       positive_sentiment_pct
+FROM summary WHERE total_calls >= 5
+ORDER BY conversion_rate DESC NULLS LAST, total_upsell_amount DESC NULLS LAST, agent_name
+LIMIT 10
+"""
+
+REVENUE_LEADERBOARD_SQL = f"""
+WITH summary AS ({REFRESHED_AGENT_SUMMARY_SQL})
+SELECT agent_name, total_upsell_amount FROM summary
+ORDER BY total_upsell_amount DESC NULLS LAST, agent_name
+"""
+
+AGENT_SENTIMENT_SQL = f"""
+WITH summary AS ({REFRESHED_AGENT_SUMMARY_SQL})
+SELECT agent_name, positive_sentiment_pct, negative_sentiment_pct FROM summary
+ORDER BY positive_sentiment_pct ASC NULLS FIRST, agent_name
+"""
+
+AGENT_MATRIX_SQL = f"""
+WITH summary AS ({REFRESHED_AGENT_SUMMARY_SQL})
+SELECT agent_name, conversion_rate, total_upsell_amount, total_calls, positive_sentiment_pct FROM summary
+"""
+
+KPI_TOTALS_SQL = f"""
+WITH summary AS ({REFRESHED_AGENT_SUMMARY_SQL})
+SELECT sum(total_upsell_amount) AS total_upsell_revenue,
+       sum(total_conversions)::BIGINT AS total_conversions,
+       sum(total_calls)::BIGINT AS total_calls,
+       CASE WHEN sum(total_calls) > 0 THEN sum(total_conversions)::DOUBLE / sum(total_calls)::DOUBLE END
+           AS overall_conversion_rate
+FROM summary
+"""
+
+COACHING_QUEUE_SQL = f"""
+WITH summary AS ({REFRESHED_AGENT_SUMMARY_SQL}),
+queue AS (
+    SELECT agent_name, total_upsell_amount,
+           row_number() OVER (ORDER BY total_upsell_amount ASC NULLS FIRST, agent_name) AS rank
+    FROM summary QUALIFY rank <= 3
+)
+SELECT q.rank::INTEGER AS rank, q.agent_name, q.total_upsell_amount, s.call_timestamp, s.transcript_text
+FROM queue AS q LEFT JOIN stored_calls AS s ON q.rank = 1 AND s.agent_name = q.agent_name
+"""
+
+DAILY_TREND_SQL = f"""
+WITH daily AS ({REFRESHED_DAILY_SUMMARY_SQL})
+SELECT metric_date, conversion_rate::DOUBLE AS conversion_rate, total_upsell_amount::DOUBLE AS total_upsell_amount
+FROM daily ORDER BY metric_date
+"""
+
+DAILY_SENTIMENT_SQL = f"""
+WITH daily AS ({REFRESHED_DAILY_SUMMARY_SQL})
+SELECT metric_date, positive_calls, neutral_calls, negative_calls FROM daily ORDER BY metric_date
+"""
+
+PRODUCT_REVENUE_SQL = """
+SELECT coalesce(upsell_product, 'No Upsell') AS upsell_product,
+       coalesce(sum(upsell_amount)::DOUBLE, 0.0) AS revenue
+FROM call_facts GROUP BY 1 ORDER BY revenue, upsell_product
+"""
+
+DURATION_VS_UPSELL_SQL = """
+SELECT call_id, call_duration_seconds::DOUBLE AS call_duration_seconds, upsell_amount::DOUBLE AS upsell_amount,
+       CASE WHEN is_conversion THEN 'Conversion' ELSE 'No Conversion' END AS outcome
+FROM call_facts WHERE call_duration_seconds IS NOT NULL
+"""
+
+DURATION_BY_OUTCOME_SQL = """
+WITH d AS (
+    SELECT is_conversion, call_duration_seconds AS x FROM call_facts WHERE call_duration_seconds IS NOT NULL
+),
+q AS (
+    SELECT is_conversion, count(*) AS calls, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+           quantile_cont(x, 0.75) AS q3
+    FROM d GROUP BY is_conversion
+),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.is_conversion, any_value(f.calls)::BIGINT AS calls, any_value(f.q1) AS q1,
+       any_value(f.median) AS median, any_value(f.q3) AS q3,
+       (min(d.x) FILTER (WHERE d.x >= f.lo))::DOUBLE AS lower_whisker,
+       (max(d.x) FILTER (WHERE d.x <= f.hi))::DOUBLE AS upper_whisker,
+       (count(*) FILTER (WHERE d.x < f.lo OR d.x > f.hi))::BIGINT AS outliers
+FROM d JOIN f ON d.is_conversion IS NOT DISTINCT FROM f.is_conversion
+GROUP BY f.is_conversion
+"""

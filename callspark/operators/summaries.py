@@ -181,3 +181,100 @@ def refresh_touched_days(
         F.broadcast(days), F.to_date(facts["call_timestamp"]) == days["metric_date"], "left_semi"
     )
     return refreshed_daily_summary(of_days, old_summary, run_ts)
+
+
+# Reference SQL (DuckDB) over a ``call_facts`` or ``stored_calls`` view. Percentages
+# and means use integer arithmetic with half-up rounding: hundredths of k / n are
+# (20000 * k + n) // (2 * n).
+AGENT_PERFORMANCE_SQL = """
+SELECT agent_name,
+       count(*)::BIGINT AS total_calls,
+       (count(*) FILTER (WHERE is_conversion))::BIGINT AS total_conversions,
+       ((20000 * count(*) FILTER (WHERE is_conversion) + count(*)) // (2 * count(*))) / 100.0 AS conversion_rate,
+       sum(upsell_amount) AS total_upsell_amount,
+       ((2 * CAST(sum(upsell_amount) * 100 AS HUGEINT) + count(*)) // (2 * count(*))) / 100.0 AS avg_upsell_per_call,
+       ((20000 * count(*) FILTER (WHERE sentiment_score = 'positive') + count(*)) // (2 * count(*))) / 100.0
+           AS positive_sentiment_pct,
+       ((20000 * count(*) FILTER (WHERE sentiment_score = 'negative') + count(*)) // (2 * count(*))) / 100.0
+           AS negative_sentiment_pct
+FROM call_facts
+GROUP BY agent_name
+"""
+
+DAILY_METRICS_SQL = """
+SELECT CAST(call_timestamp AS DATE) AS metric_date,
+       count(*)::BIGINT AS total_calls,
+       (count(*) FILTER (WHERE is_conversion))::BIGINT AS total_conversions,
+       ((20000 * count(*) FILTER (WHERE is_conversion) + count(*)) // (2 * count(*))) / 100.0 AS conversion_rate,
+       sum(upsell_amount) AS total_upsell_amount,
+       CASE WHEN count(sentiment_confidence) > 0 THEN
+           ((2 * CAST(sum(sentiment_confidence) * 100 AS HUGEINT) + count(sentiment_confidence))
+            // (2 * count(sentiment_confidence))) / 100.0 END AS avg_sentiment_score,
+       (count(*) FILTER (WHERE sentiment_score = 'positive'))::BIGINT AS positive_calls,
+       (count(*) FILTER (WHERE sentiment_score = 'negative'))::BIGINT AS negative_calls,
+       (count(*) FILTER (WHERE sentiment_score = 'neutral'))::BIGINT AS neutral_calls
+FROM call_facts
+GROUP BY 1
+"""
+
+CONVERSION_METRICS_SQL = """
+SELECT count(*)::BIGINT AS total_calls,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE is_conversion))::BIGINT END AS conversions,
+       CASE WHEN count(*) > 0 THEN
+           ((20000 * count(*) FILTER (WHERE is_conversion) + count(*)) // (2 * count(*))) / 100.0 END AS conversion_rate,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE upsell_amount > 0))::BIGINT END AS upsells,
+       sum(upsell_amount) AS total_upsell_revenue,
+       CASE WHEN count(upsell_amount) > 0 THEN
+           ((2 * CAST(sum(upsell_amount) * 100 AS HUGEINT) + count(upsell_amount))
+            // (2 * count(upsell_amount))) / 100.0 END AS avg_upsell_amount
+FROM call_facts
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = """
+SELECT sentiment_score,
+       count(*)::BIGINT AS count,
+       ((20000 * count(*) + any_value(t.total)) // (2 * any_value(t.total))) / 100.0 AS percentage
+FROM call_facts, (SELECT count(*) AS total FROM call_facts) AS t
+GROUP BY sentiment_score
+ORDER BY count DESC, sentiment_score ASC NULLS LAST
+"""
+
+# Half-even means in hundredths, from an integer sum s (times 100) and count n.
+SILVER_STATS_SQL = """
+WITH t AS (
+    SELECT count(*) AS n, count(DISTINCT agent_name) AS agents,
+           min(call_timestamp) AS first_call, max(call_timestamp) AS last_call,
+           CAST(sum(transcript_length) AS HUGEINT) * 100 AS ls, count(transcript_length) AS ln,
+           CAST(sum(call_duration_seconds) AS HUGEINT) * 100 AS ds, count(call_duration_seconds) AS dn
+    FROM stored_calls
+)
+SELECT n::BIGINT AS total_records, agents::BIGINT AS unique_agents,
+       first_call AS earliest_call, last_call AS latest_call,
+       CASE WHEN ln = 0 THEN 0.0 ELSE (ls // ln + CASE WHEN 2 * (ls % ln) > ln THEN 1
+            WHEN 2 * (ls % ln) = ln THEN (ls // ln) % 2 ELSE 0 END) / 100.0 END AS avg_transcript_length,
+       CASE WHEN dn = 0 THEN 0.0 ELSE (ds // dn + CASE WHEN 2 * (ds % dn) > dn THEN 1
+            WHEN 2 * (ds % dn) = dn THEN (ds // dn) % 2 ELSE 0 END) / 100.0 END AS avg_call_duration_seconds
+FROM t
+"""
+
+# The refreshed agent and daily summaries: fresh rows, plus old rows of keys the fresh
+# rows lack. Audit columns are left out.
+REFRESHED_AGENT_SUMMARY_SQL = f"""
+WITH fresh AS ({AGENT_PERFORMANCE_SQL})
+SELECT * FROM fresh
+UNION ALL
+SELECT agent_name, total_calls::BIGINT, total_conversions::BIGINT, conversion_rate::DOUBLE,
+       total_upsell_amount, avg_upsell_per_call::DOUBLE, positive_sentiment_pct::DOUBLE,
+       negative_sentiment_pct::DOUBLE
+FROM agent_summary WHERE agent_name NOT IN (SELECT agent_name FROM fresh)
+"""
+
+REFRESHED_DAILY_SUMMARY_SQL = f"""
+WITH fresh AS ({DAILY_METRICS_SQL})
+SELECT * FROM fresh
+UNION ALL
+SELECT metric_date, total_calls::BIGINT, total_conversions::BIGINT, conversion_rate::DOUBLE,
+       total_upsell_amount, avg_sentiment_score::DOUBLE, positive_calls::BIGINT,
+       negative_calls::BIGINT, neutral_calls::BIGINT
+FROM daily_summary WHERE metric_date NOT IN (SELECT metric_date FROM fresh)
+"""

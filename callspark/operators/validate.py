@@ -190,3 +190,10 @@ def reject_report(records: DataFrame | None, objects: DataFrame | None, prefix:
         .groupBy("source", "reject_reason")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# Reference SQL (DuckDB) over a ``call_records`` view.
+VALIDATE_REQUIRED_SQL = """
+SELECT * FROM call_records
+WHERE call_id IS NOT NULL AND agent_name IS NOT NULL AND timestamp IS NOT NULL AND transcript_text IS NOT NULL
+"""

@@ -4,39 +4,76 @@ money totals DECIMAL(20,2)."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_SIMPLE_TYPES = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _type(name: str) -> DataType:
+    decimal = re.fullmatch(r"decimal\((\d+),(\d+)\)", name)
+    return DecimalType(int(decimal.group(1)), int(decimal.group(2))) if decimal else _SIMPLE_TYPES[name]
+
+
+def schema_of(columns: str) -> StructType:
+    """A schema from 'name type, name type, ...' (no session needed)."""
+    fields = []
+    for column in re.split(r",\s+(?=[a-z_]+ )", columns.strip()):
+        name, dtype = column.split()
+        fields.append(StructField(name, _type(dtype), True))
+    return StructType(fields)
+
 
 CALL_FIELDS = ("call_id", "agent_name", "timestamp", "transcript_text")
 
 # One landed JSON Lines record, all strings as it arrives.
-RAW_CALL = StructType.fromDDL(
+RAW_CALL = schema_of(
     "call_id string, agent_name string, timestamp string, transcript_text string"
 )
 
 # A landed record with its lineage, as the batch loader and the stream see it.
-LANDED_RECORD = StructType.fromDDL(
+LANDED_RECORD = schema_of(
     "source_file string, line_no int, call_id string, agent_name string, "
     "timestamp string, transcript_text string, landed_at timestamp_ntz"
 )
 
 # The JSON Lines stream input: every field a string, lineage included.
-LANDED_RECORD_TEXT = StructType.fromDDL(
+LANDED_RECORD_TEXT = schema_of(
     "source_file string, line_no string, call_id string, agent_name string, "
     "timestamp string, transcript_text string, landed_at string"
 )
 
 # A listed landing object.
-LANDING_OBJECT = StructType.fromDDL(
+LANDING_OBJECT = schema_of(
     "path string, modified_at timestamp_ntz, size_bytes bigint, body string"
 )
 
-STORED_CALLS = StructType.fromDDL(
+STORED_CALLS = schema_of(
     "call_id string, agent_name string, call_timestamp timestamp_ntz, transcript_text string, "
     "transcript_length int, call_duration_seconds int, created_at timestamp_ntz, "
     "updated_at timestamp_ntz"
 )
 
-CALL_FACTS = StructType.fromDDL(
+CALL_FACTS = schema_of(
     "call_id string, agent_name string, call_timestamp timestamp_ntz, is_conversion boolean, "
     "conversion_phrase string, upsell_amount decimal(10,2), upsell_product string, "
     "sentiment_score string, sentiment_confidence decimal(3,2), positive_keywords_count int, "
@@ -44,14 +81,14 @@ CALL_FACTS = StructType.fromDDL(
     "created_at timestamp_ntz, updated_at timestamp_ntz"
 )
 
-AGENT_SUMMARY = StructType.fromDDL(
+AGENT_SUMMARY = schema_of(
     "agent_name string, total_calls bigint, total_conversions bigint, "
     "conversion_rate decimal(5,2), total_upsell_amount decimal(20,2), "
     "avg_upsell_per_call decimal(10,2), positive_sentiment_pct decimal(5,2), "
     "negative_sentiment_pct decimal(5,2), last_updated timestamp_ntz"
 )
 
-DAILY_SUMMARY = StructType.fromDDL(
+DAILY_SUMMARY = schema_of(
     "metric_date date, total_calls bigint, total_conversions bigint, "
     "conversion_rate decimal(5,2), total_upsell_amount decimal(20,2), "
     "avg_sentiment_score decimal(3,2), positive_calls bigint, negative_calls bigint, "
@@ -59,7 +96,7 @@ DAILY_SUMMARY = StructType.fromDDL(
 )
 
 # Rejected input, with the raw record kept as text.
-QUARANTINE = StructType.fromDDL(
+QUARANTINE = schema_of(
     "source_file string, line_no int, call_id string, stage string, reject_reason string, "
     "payload string, quarantined_at timestamp_ntz"
 )

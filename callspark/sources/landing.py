@@ -175,3 +175,17 @@ def tolerant_batch_scan(objects: DataFrame, prefix: str = DEFAULT_PREFIX, n: int
     )
     skipped = decoded.agg(F.count_if(F.col("status") == UNREADABLE).alias("skipped_files"))
     return BatchScan(records, skipped)
+
+
+# Reference SQL (DuckDB) over a ``call_files`` view, with the default prefix.
+LANDING_FILES_SQL = """
+SELECT path, modified_at, size_bytes FROM call_files
+WHERE starts_with(path, 'bronze/') AND suffix(path, '.json')
+"""
+
+LANDING_STATS_SQL = """
+SELECT count(*)::BIGINT AS total_files,
+       ((200 * coalesce(sum(size_bytes), 0)::HUGEINT + 1048576) // (2 * 1048576)) / 100.0 AS total_size_mb,
+       'calls' AS bucket, 'bronze/' AS prefix
+FROM call_files WHERE starts_with(path, 'bronze/')
+"""
