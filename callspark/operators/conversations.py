@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callspark.functions.scoring import score_calls
 from callspark.functions.text import clean_text
 from callspark.rules import DEFAULT_RULES, ScoringRules
+from callspark.session import spread
 
 CONVERSATION_SCORES = (
     "is_conversion", "conversion_phrase", "upsell_amount", "upsell_product",
@@ -36,4 +37,4 @@ def conversation_transcripts(conversations: DataFrame) -> DataFrame:
 
 def score_transcripts(transcripts: DataFrame, key: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Conversion, upsell and sentiment per transcript."""
-    return score_calls(transcripts, "transcript", rules).select(key, *CONVERSATION_SCORES)
+    return score_calls(spread(transcripts), "transcript", rules).select(key, *CONVERSATION_SCORES)

@@ -20,6 +20,7 @@ from callspark.functions.durations import duration_from_words, word_count
 from callspark.functions.text import clean_text, normalize_agent_name, strip_whitespace
 from callspark.functions.timestamps import parse_timestamp
 from callspark.schemas import CALL_FIELDS
+from callspark.session import spread
 from callspark.sources.landing import DEFAULT_PREFIX, OK, UNREADABLE, decode_documents, listed_documents
 
 MISSING_FIELD = "missing_field"
@@ -115,7 +116,7 @@ def landed_records(records: DataFrame | None, objects: DataFrame | None, prefix:
 def classify(landed: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (null for clean rows) and the cleaned stored-call columns
     (null for rejected rows). Raw fields stay as ``raw_call_id`` and friends."""
-    staged = landed.select(
+    staged = spread(landed).select(
         *[c for c in landed.columns if c not in CALL_FIELDS],
         *[F.col(c).alias(f"raw_{c}") for c in CALL_FIELDS],
         strip_whitespace(F.col("call_id")).alias("_id"),

@@ -53,3 +53,14 @@ def scratch_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder name for one run of job ``name`` under the scratch root."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """``df`` with at least one partition per core, for CPU-heavy per-row stages (regex
+    cleaning and scoring). Small inputs often arrive as one file with one row group, so
+    a single task would do all the work; large inputs already have many splits and are
+    returned unchanged, with no shuffle added."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

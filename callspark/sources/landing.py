@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callspark.schemas import CALL_FIELDS
+from callspark.session import spread
 
 DEFAULT_PREFIX = "bronze/"
 DEFAULT_BUCKET = "calls"
@@ -105,7 +106,7 @@ def decode_documents(files: DataFrame) -> DataFrame:
     Repeated keys keep their last value when ``spark.sql.variant.allowDuplicateKeys``
     is on.
     """
-    parsed = files.withColumn(
+    parsed = spread(files).withColumn(
         "_doc", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     )
     items = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
