@@ -466,7 +466,7 @@ def split_rejects(spark, tables_dir, run_ts=None):
     result = load.RunResult()
     landed = validate.landed_from_records(table(spark, tables_dir, "call_records"))
     load.ingest(wh, landed, zoneless(run_ts or default_run_ts()), result)
-    quarantined = wh.read_segment("quarantine", result.quarantine[0])
+    quarantined = wh.read_segment("quarantine", result.first("quarantine"))
     return quarantined.drop("quarantined_at")
 
 

@@ -58,6 +58,16 @@ class RunResult:
     daily_summary: str | None = None
     rounds: int = 0
 
+    def first(self, kind: str) -> str | None:
+        """The first folder of ``kind`` written by the run, or None."""
+        folders = getattr(self, kind)
+        return folders[0] if folders else None
+
+    def last(self, kind: str) -> str | None:
+        """The last folder of ``kind`` written by the run, or None."""
+        folders = getattr(self, kind)
+        return folders[-1] if folders else None
+
 
 def _quarantine_rows(rows: DataFrame, run_ts: Column) -> DataFrame:
     return rows.select(
@@ -75,27 +85,36 @@ def quarantine_records(wh: Warehouse, rows: DataFrame, run_ts: Column) -> str:
     """Append rejected landed records not quarantined before. A record is identified
     by (stage, source_file, line_no), so every copy of a repeated record is kept the
     first time and none is added again by a rerun."""
-    existing = wh.read("quarantine").select("stage", "source_file", "line_no").distinct()
-    fresh = rows.join(existing, ["stage", "source_file", "line_no"], "left_anti")
+    fresh = rows
+    if wh.has_table("quarantine"):
+        existing = wh.read("quarantine").select("stage", "source_file", "line_no").distinct()
+        fresh = rows.join(existing, ["stage", "source_file", "line_no"], "left_anti")
     return wh.append("quarantine", _quarantine_rows(fresh, run_ts))
 
 
 def quarantine_overflows(wh: Warehouse, overflow: DataFrame, run_ts: Column) -> str:
     """Append calls with an unstorable amount, once per call id."""
-    existing = wh.read("quarantine").filter(F.col("stage") == GOLD).select("call_id")
-    fresh = overflow.join(existing, "call_id", "left_anti").select(
+    fresh = overflow
+    if wh.has_table("quarantine"):
+        existing = wh.read("quarantine").filter(F.col("stage") == GOLD).select("call_id")
+        fresh = overflow.join(existing, "call_id", "left_anti")
+    amount = F.col("upsell_amount").cast("string").alias("upsell_amount")
+    rows = fresh.select(
         F.lit(None).cast("string").alias("source_file"),
         F.lit(None).cast("int").alias("line_no"),
         "call_id",
         F.lit(GOLD).alias("stage"),
         "reject_reason",
-        F.to_json(F.struct("call_id", F.col("upsell_amount").cast("string").alias("upsell_amount"), "upsell_product")).alias("payload"),
+        F.to_json(F.struct("call_id", amount, "upsell_product")).alias("payload"),
     )
-    return wh.append("quarantine", _quarantine_rows(fresh, run_ts))
+    return wh.append("quarantine", _quarantine_rows(rows, run_ts))
 
 
-def overflow_ids(wh: Warehouse) -> DataFrame:
-    """Call ids quarantined for an unstorable amount; they are never pending again."""
+def overflow_ids(wh: Warehouse) -> DataFrame | None:
+    """Call ids quarantined for an unstorable amount, which are never pending again;
+    None while nothing is quarantined."""
+    if not wh.has_table("quarantine"):
+        return None
     return (
         wh.read("quarantine")
         .filter((F.col("stage") == GOLD) & (F.col("reject_reason") == AMOUNT_OVERFLOW))
@@ -103,29 +122,50 @@ def overflow_ids(wh: Warehouse) -> DataFrame:
     )
 
 
-def ingest(wh: Warehouse, landed: DataFrame, run_ts: Column, result: RunResult) -> None:
-    """Steps 1 and 2 for a frame of landed records."""
-    classified = wh.stage(classify(landed), "classified")
-    result.quarantine.append(quarantine_records(wh, rejected_rows(classified, SILVER), run_ts))
-    clean = clean_rows(classified)
-    stored_ids = wh.read("stored_calls").select("call_id")
-    appended = new_calls(clean, stored_ids, run_ts, clean.count())
-    result.stored.append(wh.append("stored_calls", appended))
+def ingest(wh: Warehouse, landed: DataFrame, run_ts: Column, result: RunResult) -> dict[str, int]:
+    """Steps 1 and 2 for a frame of landed records; returns the counts of landed,
+    rejected and clean rows, taken while the classified rows are staged."""
+    classified, counts = wh.stage_counted(
+        classify(landed), "classified",
+        rejected=F.col("reject_reason").isNotNull(), clean=F.col("reject_reason").isNull(),
+    )
+    if counts["rejected"]:
+        result.quarantine.append(quarantine_records(wh, rejected_rows(classified, SILVER), run_ts))
+    if counts["clean"]:
+        stored_ids = wh.read("stored_calls").select("call_id")
+        appended = new_calls(clean_rows(classified), stored_ids, run_ts, counts["clean"])
+        result.stored.append(wh.append("stored_calls", appended))
+    return counts
 
 
 def score_pending(wh: Warehouse, run_ts: Column, result: RunResult, n: int | None = None,
                   rules: ScoringRules = DEFAULT_RULES) -> int:
     """Step 3: score pending calls (the newest ``n`` with a limit); returns how many
-    calls were pending in this round, counted from the staged scores."""
+    calls were pending in this round.
+
+    An unbounded backlog is scored once and staged, so the fact append and the
+    overflow quarantine read the scores instead of rescoring. A bounded round of at
+    most ``n`` calls is scored inside the fact append, which counts the rows and the
+    overflows as it writes; the few calls are rescored only when an overflow has to
+    be quarantined.
+    """
     stored, facts = wh.read("stored_calls"), wh.read("call_facts")
     excluded = overflow_ids(wh)
     pending = (
         newest_pending(stored, facts, n, excluded) if n is not None else pending_calls(stored, facts, excluded)
     )
-    scored = wh.stage(score_stored(pending, run_ts, rules), "scored")
-    result.facts.append(wh.append("call_facts", fact_rows(scored)))
-    result.quarantine.append(quarantine_overflows(wh, overflow_rows(scored), run_ts))
-    return scored.count()
+    overflow = {"overflow": F.col("amount_overflow")}
+    if n is None:
+        scored, counts = wh.stage_counted(score_stored(pending, run_ts, rules), "scored", **overflow)
+        if counts["rows"] > counts["overflow"]:
+            result.facts.append(wh.append("call_facts", fact_rows(scored)))
+    else:
+        scored = score_stored(pending, run_ts, rules)
+        path, counts = wh.append_counted("call_facts", fact_rows, scored, **overflow)
+        result.facts.append(path)
+    if counts["overflow"]:
+        result.quarantine.append(quarantine_overflows(wh, overflow_rows(scored), run_ts))
+    return counts["rows"]
 
 
 def refresh_summaries(wh: Warehouse, run_ts: Column, result: RunResult) -> None:

@@ -63,18 +63,17 @@ def load_status(objects: DataFrame, stored: DataFrame, facts: DataFrame, agent_s
 def run_counts(wh: Warehouse, records: DataFrame, result: RunResult) -> DataFrame:
     """One row per counter of a load over ``records``: read, rejected per reason,
     duplicates, stored, scored and quarantined for an unstorable amount."""
-    quarantined = None
+    quarantined = wh.empty("quarantine")
     for path in result.quarantine:
-        seg = wh.read_segment("quarantine", path)
-        quarantined = seg if quarantined is None else quarantined.unionByName(seg)
+        quarantined = quarantined.unionByName(wh.read_segment("quarantine", path))
     reasons = (MISSING_FIELD, BLANK_CALL_ID, BAD_TIMESTAMP, EMPTY_TRANSCRIPT)
     rejects = quarantined.agg(
         *[F.count_if(F.col("reject_reason") == r).alias(f"rejected_{r}") for r in reasons],
         F.count_if(F.col("stage") == "gold").alias("quarantined_amount_overflow"),
     )
     read = records.agg(F.count(F.lit(1)).alias("records_read"))
-    stored = wh.read_segment("stored_calls", result.stored[0]).agg(F.count(F.lit(1)).alias("stored"))
-    scored = wh.read_segment("call_facts", result.facts[0]).agg(F.count(F.lit(1)).alias("scored"))
+    stored = wh.read_segment("stored_calls", result.first("stored")).agg(F.count(F.lit(1)).alias("stored"))
+    scored = wh.read_segment("call_facts", result.first("facts")).agg(F.count(F.lit(1)).alias("scored"))
     wide = _single_row(
         {
             "records_read": read,

@@ -57,9 +57,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def spread(df):
     """``df`` with at least one partition per core, for CPU-heavy per-row stages (regex
-    cleaning and scoring). Small inputs often arrive as one file with one row group, so
-    a single task would do all the work; large inputs already have many splits and are
-    returned unchanged, with no shuffle added."""
+    cleaning and scoring) that follow a file scan directly. Small inputs often arrive
+    as one file with one row group, so a single task would do all the work; large
+    inputs already have many splits and are returned unchanged, with no shuffle added.
+
+    Only shuffle-free plans are inspected: after a shuffle the partition count is the
+    shuffle's, and asking an adaptive plan for its partitions would run its stages."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in plan or "AdaptiveSparkPlan" in plan:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -21,7 +21,8 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callspark.schemas import TABLES, conform
@@ -45,6 +46,7 @@ class Warehouse:
         self._jvm = jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(self._conf)
+        self._seed_schemas: dict[str, StructType] = {}
 
     # Listing -----------------------------------------------------------------
     def _path(self, *parts: str):
@@ -95,7 +97,7 @@ class Warehouse:
         schema = self.schema(table)
         parts = []
         if base is not None:
-            parts.append(conform(self.spark.read.parquet(base), schema))
+            parts.append(conform(self.spark.read.schema(self._base_schema(table, base)).parquet(base), schema))
         if deltas:
             parts.append(conform(self.spark.read.schema(schema).parquet(*deltas), schema))
         if not parts:
@@ -113,6 +115,16 @@ class Warehouse:
             out = out.unionByName(self.read_segment(table, path))
         return out
 
+    def _base_schema(self, table: str, base: str) -> StructType:
+        """The file schema of a table's base: declared for folders this warehouse
+        wrote, and for a seed its own, read from the files once and remembered (a
+        seed may use narrower types, which reads widen)."""
+        if base != self.seeds.get(table):
+            return self.schema(table)
+        if table not in self._seed_schemas:
+            self._seed_schemas[table] = self.spark.read.parquet(base).schema
+        return self._seed_schemas[table]
+
     def read_segment(self, table: str, path: str | None) -> DataFrame:
         """Rows of one written segment (nothing when ``path`` is None)."""
         if path is None:
@@ -140,6 +152,24 @@ class Warehouse:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def stage_counted(self, df: DataFrame, name: str, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+        """:meth:`stage` that also counts, while writing, the rows (``rows``) and the
+        rows meeting each named condition, so no second pass is needed to count."""
+        observation = Observation(name)
+        measures = [F.count(F.lit(1)).alias("rows")]
+        measures += [F.count_if(cond).alias(key) for key, cond in conditions.items()]
+        staged = self.stage(df.observe(observation, *measures), name)
+        return staged, {key: int(value) for key, value in observation.get.items()}
+
+    def append_counted(self, table: str, shape, df: DataFrame, **conditions: Column) -> tuple[str, dict[str, int]]:
+        """Append ``shape(df)`` while counting the rows of ``df`` (``rows``) and those
+        meeting each named condition, in the same pass."""
+        observation = Observation(f"{table}-append")
+        measures = [F.count(F.lit(1)).alias("rows")]
+        measures += [F.count_if(cond).alias(key) for key, cond in conditions.items()]
+        path = self.append(table, shape(df.observe(observation, *measures)))
+        return path, {key: int(value) for key, value in observation.get.items()}
+
     def has_table(self, table: str) -> bool:
         base, deltas = self._live(table)
         return base is not None or bool(deltas)
