@@ -143,9 +143,13 @@ def silver_stats(stored: DataFrame) -> DataFrame:
 
 
 def merge_by_key(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
-    """Rows of ``new``, plus the rows of ``old`` whose key ``new`` does not have."""
-    kept = old.join(new.select(key), on=key, how="left_anti")
-    return new.unionByName(kept)
+    """Rows of ``new``, plus the rows of ``old`` whose key ``new`` does not have (keys
+    unique in each). Both inputs are summaries, one row per key; they are unioned and
+    reduced per key, preferring ``new``, so the facts behind ``new`` are read once."""
+    columns = new.columns
+    tagged = new.withColumn("_newer", F.lit(1)).unionByName(old.select(*columns).withColumn("_newer", F.lit(0)))
+    kept = tagged.groupBy(key).agg(F.max_by(F.struct(*columns), F.col("_newer")).alias("_row"))
+    return kept.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def refreshed_agent_summary(facts: DataFrame, old_summary: DataFrame, run_ts: Column) -> DataFrame:
