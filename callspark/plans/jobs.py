@@ -405,7 +405,7 @@ def top_performers_from_landing(spark, tables_dir, limit: int = 10, rules: Scori
 
 def synthesize_calls(spark, tables_dir):
     """Deterministic raw sample calls, with known dirt, from the events table."""
-    return synthesize_from_events(table(spark, tables_dir, "events"))
+    return synthesize_from_events(spread(table(spark, tables_dir, "events")))
 
 
 # Loads ------------------------------------------------------------------------------

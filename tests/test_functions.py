@@ -11,6 +11,9 @@ from callspark.functions.text import clean_text, normalize_agent_name, strip_whi
 from callspark.functions.timestamps import format_landing_timestamp, parse_timestamp
 
 
+# Transcript snippets, names and times below are made up for the tests.
+
+
 def _one_column(spark, values, fn, dtype="string"):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"i int, v {dtype}")
     return [r.out for r in df.select("i", fn(F.col("v")).alias("out")).orderBy("i").collect()]
