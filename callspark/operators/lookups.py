@@ -52,6 +52,28 @@ def newest_pending(stored: DataFrame, facts: DataFrame, n: int = 100, excluded:
     )
 
 
+def pending_keys(stored: DataFrame, facts: DataFrame, excluded: DataFrame | None = None,
+                 n: int | None = None) -> DataFrame:
+    """Call ids of pending calls (the newest ``n`` with a limit), found from key and
+    time columns only, so no transcript is shuffled."""
+    keys = stored.select("call_id", "call_timestamp").join(facts.select("call_id"), "call_id", "left_anti")
+    if excluded is not None:
+        keys = keys.join(excluded.select("call_id"), "call_id", "left_anti")
+    if n is not None:
+        keys = keys.orderBy(F.col("call_timestamp").desc_nulls_last(), F.col("call_id").asc_nulls_last()).limit(n)
+    return keys.select("call_id")
+
+
+def rows_of_keys(table: DataFrame, keys: DataFrame, key: str, key_rows: int,
+                 limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+    """Rows of ``table`` whose ``key`` is among ``keys`` (``key_rows`` of them). Up to
+    ``limit`` keys are broadcast, so the table is scanned in place and never shuffled;
+    beyond it both sides shuffle on the key."""
+    if key_rows <= limit:
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return table.join(keys, key, "left_semi")
+
+
 def orphan_facts(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """Fact rows whose call_id has no stored call."""
     return facts.join(stored.select("call_id"), "call_id", "left_anti").select(

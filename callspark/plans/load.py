@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from callspark.operators.dedup import new_calls
 from callspark.operators.enrich import fact_rows, overflow_rows, score_stored
-from callspark.operators.lookups import newest_pending, pending_calls, zoneless
+from callspark.operators.lookups import BROADCAST_KEYS_LIMIT, pending_keys, rows_of_keys, zoneless
 from callspark.operators.summaries import (
     refresh_touched_days,
     refreshed_agent_summary,
@@ -143,6 +143,10 @@ def score_pending(wh: Warehouse, run_ts: Column, result: RunResult, n: int | Non
     """Step 3: score pending calls (the newest ``n`` with a limit); returns how many
     calls were pending in this round.
 
+    Pending calls are found from key columns only, staged and counted; their
+    transcripts are then picked out of the stored table by a semi-join that broadcasts
+    the keys when they are few, so stored transcripts are never shuffled.
+
     An unbounded backlog is scored once and staged, so the fact append and the
     overflow quarantine read the scores instead of rescoring. A bounded round of at
     most ``n`` calls is scored inside the fact append, which counts the rows and the
@@ -150,10 +154,12 @@ def score_pending(wh: Warehouse, run_ts: Column, result: RunResult, n: int | Non
     be quarantined.
     """
     stored, facts = wh.read("stored_calls"), wh.read("call_facts")
-    excluded = overflow_ids(wh)
-    pending = (
-        newest_pending(stored, facts, n, excluded) if n is not None else pending_calls(stored, facts, excluded)
-    )
+    keys, found = wh.stage_counted(pending_keys(stored, facts, overflow_ids(wh), n), "pending")
+    pending = rows_of_keys(stored, keys, "call_id", found["rows"])
+    if found["rows"] <= BROADCAST_KEYS_LIMIT:
+        # New calls sit together in the newest stored files; spread them over the
+        # cores before the regex scoring instead of scoring them in a few tasks.
+        pending = pending.repartition(wh.spark.sparkContext.defaultParallelism)
     overflow = {"overflow": F.col("amount_overflow")}
     if n is None:
         scored, counts = wh.stage_counted(score_stored(pending, run_ts, rules), "scored", **overflow)
