@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from callspark.llm import packing, quality, sentencepieces, toxicity
 from callspark.llm.labelled import held_out
 from callspark.llm.near_duplicates import near_duplicates
+from callspark.llm.nearest import nearest
+from callspark.llm.similar_vectors import similar_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +63,14 @@ def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word runs, with one of each kept."""
     return near_duplicates(_table(spark, tables_dir, "documents"), n_words=3, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equally labelled embeddings that are linked by a cosine of 0.93 or more."""
+    return similar_vectors(_table(spark, tables_dir, "embeddings"))
