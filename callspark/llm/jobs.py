@@ -14,6 +14,7 @@ from callspark.llm import packing, quality, sentencepieces, toxicity
 from callspark.llm.labelled import held_out
 from callspark.llm.near_duplicates import near_duplicates
 from callspark.llm.nearest import nearest
+from callspark.llm.repeated_passages import without_repeats
 from callspark.llm.similar_vectors import similar_vectors
 
 
@@ -74,3 +75,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equally labelled embeddings that are linked by a cosine of 0.93 or more."""
     return similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def passage_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words or more that occur twice."""
+    left = without_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), length=35)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(words, 256).alias("kept_sha256"))

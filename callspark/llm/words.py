@@ -114,3 +114,11 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
         if step > length:
             return done if length > 1 else hashes
         out = mix(out[: len(out) - step // 2] * np.uint64(3) + out[step // 2 :])
+
+
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of consecutive words, for spans of any length."""
+    power, inverse = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[: len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
