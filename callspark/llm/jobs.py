@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callspark.llm import packing, quality, sentencepieces, toxicity
+from callspark.llm.example_pages import example_pages
 from callspark.llm.labelled import held_out
+from callspark.llm.main_text import fit_main_text, main_text
 from callspark.llm.near_duplicates import near_duplicates
 from callspark.llm.nearest import nearest
 from callspark.llm.repeated_passages import without_repeats
@@ -82,3 +84,10 @@ def passage_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = without_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), length=35)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts, comments and other side matter."""
+    text = main_text(fit_main_text(example_pages()))
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
