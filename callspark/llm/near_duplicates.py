@@ -28,6 +28,9 @@ DEPTH = 4
 #: Neighbours on one side that a text is compared with in each order, and typical texts.
 NEIGHBOURS = 24
 TYPICAL = 4
+#: Of these, the most agreeing are confirmed first. The others follow where that left two
+#: texts apart, so a crowd of copies is not confirmed pair by pair.
+BEST = 4
 #: Agreeing share of values that a candidate may have less than the similarity asked for.
 MARGIN = 0.16
 #: Links that one task confirms together.
@@ -69,15 +72,18 @@ def _sketches(docs: DataFrame, n_words: int) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), made("text").alias("s")).select("doc_id", "row", "s.*")
 
 
-def _candidates(nodes: DataFrame, least_agreement: float) -> DataFrame:
-    """Pairs of nodes that are near each other in one of the forest's orders."""
+def _candidates(nodes: DataFrame, least_agreement: float, best: int | None = None) -> DataFrame:
+    """Pairs of nodes of different components that are near each other in one of the orders.
+
+    With `best`, only the most agreeing so many of each node in each order.
+    """
     width = N_VALUES // N_ORDERS * 4
 
     def turned(order: int) -> Column:
         at = order * width
         return F.concat(F.substring("signature", at + 1, N_VALUES * 4 - at), F.substring("signature", 1, at)) if at else F.col("signature")
 
-    orders = nodes.select("node", F.posexplode(F.array(*map(turned, range(N_ORDERS)))).alias("order", "turned"))
+    orders = nodes.select("node", "component", F.posexplode(F.array(*map(turned, range(N_ORDERS)))).alias("order", "turned"))
     # A region is never cut: it shares the order's first values, which deal it out.
     dealt = orders.withColumn("region", F.xxhash64("order", F.substring("turned", 1, DEPTH * 4)))
     crowded = dealt.groupBy("region").count().where("count > 1").select("region")
@@ -88,11 +94,12 @@ def _candidates(nodes: DataFrame, least_agreement: float) -> DataFrame:
         for batch in batches:
             region = batch.column(0).to_numpy()
             node = batch.column(1).to_numpy()
+            component = batch.column(3).to_numpy()
             values = np.frombuffer(b"".join(batch.column(2).to_pylist()), ">u4").reshape(len(node), N_VALUES).astype(np.uint32)
             new = 0
             if kept is not None:
                 new = len(kept[0])
-                region, node, values = (np.concatenate(x) for x in zip(kept, (region, node, values)))
+                region, node, values, component = (np.concatenate(x) for x in zip(kept, (region, node, values, component)))
             pairs = []
             for lag in range(1, min(NEIGHBOURS + TYPICAL, len(node) - 1) + 1):
                 at = np.flatnonzero(region[lag:] == region[:-lag])
@@ -104,17 +111,31 @@ def _candidates(nodes: DataFrame, least_agreement: float) -> DataFrame:
                 typical = _typical(values[a:b]) + a if b - a > NEIGHBOURS else np.empty(0, int)
                 pairs += [(np.full(b - a, t), np.arange(a, b)) for t in typical]
             left, right = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.empty(0, int),) * 2
-            for s in range(0, len(left), 200_000):
-                a, b = left[s : s + 200_000], right[s : s + 200_000]
-                near = (values[a] == values[b]).mean(1) >= least_agreement
-                a, b = node[a[near]], node[b[near]]
-                some = a != b
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)[some]), pa.array(np.minimum(a, b)[some])], ["a", "b"])
+            agreement = np.concatenate(
+                [(values[left[s : s + 100_000]] == values[right[s : s + 100_000]]).mean(1) for s in range(0, len(left), 100_000)] or [np.empty(0)]
+            )
+            near = (agreement >= least_agreement) & (component[left] != component[right])
+            left, right = left[near], right[near]
+            if best:
+                chosen = _best(left, right, agreement[near], best)
+                left, right = left[chosen], right[chosen]
+            a, b = node[left], node[right]
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
             last = np.arange(max(edges[-2], len(node) - NEIGHBOURS), len(node))
             carried = np.concatenate([np.setdiff1d(typical, last), last])
-            kept = region[carried], node[carried], values[carried]
+            kept = region[carried], node[carried], values[carried], component[carried]
+
+    return rows.select("region", "node", "turned", "component").mapInArrow(compare, "a long, b long").distinct()
+
 
-    return rows.select("region", "node", "turned").mapInArrow(compare, "a long, b long").distinct()
+def _best(left: np.ndarray, right: np.ndarray, agreement: np.ndarray, best: int) -> np.ndarray:
+    """Which pairs are among the most agreeing ones of either end."""
+    ends = np.concatenate([left, right])
+    order = np.lexsort((-np.tile(agreement, 2), ends))
+    first = np.flatnonzero(np.diff(ends[order], prepend=-1))
+    chosen = np.zeros(len(ends), bool)
+    chosen[order] = np.arange(len(ends)) - np.repeat(first, np.diff(first, append=len(ends))) < best
+    return chosen[: len(left)] | chosen[len(left) :]
 
 
 def _typical(values: np.ndarray) -> np.ndarray:
@@ -180,8 +201,14 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     docs = docs.select("doc_id", "text")
     sketches = stored(_sketches(docs, n_words), "sketches")
     nodes = sketches.where("node is not null").groupBy("node").agg(F.min("signature").alias("signature"))
-    links = stored(_candidates(nodes, percent / 100 - MARGIN), "candidates")
-    linked = connected_components(_confirmed(docs, sketches, links, n_words, percent))
+    least = percent / 100 - MARGIN
+    alone = nodes.withColumn("component", F.col("node"))
+    links = stored(_candidates(alone, least, BEST), "candidates")
+    links = stored(_confirmed(docs, sketches, links, n_words, percent), "links")
+    groups = connected_components(links).withColumnRenamed("id", "node")
+    apart = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = stored(_candidates(apart, least), "candidates")
+    linked = connected_components(links.union(_confirmed(docs, sketches, rest, n_words, percent)))
     placed = sketches.join(linked.withColumnRenamed("id", "node"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
     )
