@@ -47,7 +47,7 @@ class WaveletMatrix:
 
 
 class FullTextIndex:
-    """Finds how often a run of up to `depth` symbols (0 to `largest`) occurs in a text."""
+    """Finds how often a run of up to `depth` symbols (1 to `largest`) occurs in a text that ends in 0."""
 
     def __init__(self, text: np.ndarray, largest: int, depth: int) -> None:
         self.size = len(text)

@@ -176,7 +176,10 @@ def _swapper(identity_terms: Sequence[Sequence[str]]) -> Callable[[str], str | N
 
 
 def _fit(features: np.ndarray, rows: pa.Table, swap_penalty: float) -> Weights | None:
-    """Logistic regression by gradient steps on the features that tell the labels apart best."""
+    """Logistic regression by gradient steps on the features that mark toxic texts best.
+
+    No weight is negative: however much else a long text holds, it doesn't outweigh abuse.
+    """
     label = rows["label"].to_numpy()
     toxic, n = label.sum(), len(label)
     if not 0 < toxic < n:
@@ -185,7 +188,7 @@ def _fit(features: np.ndarray, rows: pa.Table, swap_penalty: float) -> Weights |
     row, at = _pairs(rows["held"])
     in_toxic = np.bincount(at, label[row], len(features))
     in_clean = np.bincount(at, minlength=len(features)) - in_toxic
-    contrast = np.abs(np.log((in_toxic + 0.5) / (toxic + 1)) - np.log((in_clean + 0.5) / (n - toxic + 1)))
+    contrast = np.log((in_toxic + 0.5) / (toxic + 1)) - np.log((in_clean + 0.5) / (n - toxic + 1))
     kept = np.argsort(-contrast * np.sqrt(in_toxic + in_clean), kind="stable")[:MAX_FEATURES]
     number = np.full(len(features), -1)
     number[kept] = np.arange(len(kept))
@@ -209,7 +212,7 @@ def _fit(features: np.ndarray, rows: pa.Table, swap_penalty: float) -> Weights |
             slope[:-1] += np.bincount(own[1], change[own[0]], len(kept)) - np.bincount(swapped[1], change[swapped[0]], len(kept))
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-        weights, bias = weights - move[:-1], bias - move[-1]
+        weights, bias = np.maximum(weights - move[:-1], 0), bias - move[-1]
     return Weights.of(features[kept], weights, float(bias))
 
 
