@@ -15,7 +15,6 @@ from callspark.functions.scoring import score_calls
 from callspark.operators.validate import AMOUNT_OVERFLOW
 from callspark.rules import DEFAULT_RULES, ScoringRules
 from callspark.schemas import CALL_FACTS, conform
-from callspark.session import spread
 
 ENRICHED_COLUMNS = (
     "call_id", "agent_name", "is_conversion", "conversion_phrase", "upsell_amount",
@@ -27,7 +26,7 @@ ENRICHED_COLUMNS = (
 def enrich_calls(stored: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Every scorer applied to each stored call, flattened to one row: the length is
     the transcript's characters and the duration the length-based estimate."""
-    scored = score_calls(spread(stored.select("call_id", "agent_name", "transcript_text")), rules=rules)
+    scored = score_calls(stored.select("call_id", "agent_name", "transcript_text"), rules=rules)
     length = F.length("transcript_text")
     return scored.withColumns(
         {"transcript_length": length, "call_duration_seconds": duration_from_length(length)}
@@ -38,12 +37,10 @@ def score_stored(stored: DataFrame, run_ts: Column, rules: ScoringRules = DEFAUL
     """Fact-shaped rows for stored calls, plus ``amount_overflow``. Identity, time,
     length and duration are copied from the stored call; audit times are ``run_ts``."""
     scored = score_calls(
-        spread(
-            stored.select(
+        stored.select(
                 "call_id", "agent_name", "call_timestamp", "transcript_text",
                 "transcript_length", "call_duration_seconds",
-            )
-        ),
+            ),
         rules=rules,
     )
     facts = scored.withColumns({"created_at": run_ts, "updated_at": run_ts})

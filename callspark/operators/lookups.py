@@ -11,26 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Below this many candidate rows, their keys are broadcast to probe a big table's key
-# column without shuffling it; above it, both sides shuffle on the key.
-BROADCAST_KEYS_LIMIT = 1_000_000
-
-
-def absent_keys(candidates: DataFrame, table: DataFrame, key: str, candidate_rows: int | None = None,
-                limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
-    """Rows of ``candidates`` whose ``key`` is not in ``table`` (keys unique there).
-
-    With a known ``candidate_rows`` of at most ``limit``, the candidates' distinct keys
-    are broadcast to pick the matching keys out of ``table`` by a map-side semi-join,
-    and those (at most ``limit`` of them) are broadcast back for the anti-join: the big
-    table is scanned, never shuffled. Otherwise both sides shuffle on the key.
-    """
-    ids = table.select(key)
-    if candidate_rows is not None and candidate_rows <= limit:
-        keys = candidates.select(key).distinct()
-        hits = ids.join(F.broadcast(keys), key, "left_semi")
-        return candidates.join(F.broadcast(hits), key, "left_anti")
-    return candidates.join(ids, key, "left_anti")
+def absent_keys(candidates: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Rows of ``candidates`` whose ``key`` is not in ``table``, of which only the key
+    column is read. Spark picks the join from the sizes that it measures."""
+    return candidates.join(table.select(key), key, "left_anti")
 
 
 def pending_calls(stored: DataFrame, facts: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
@@ -64,13 +48,8 @@ def pending_keys(stored: DataFrame, facts: DataFrame, excluded: DataFrame | None
     return keys.select("call_id")
 
 
-def rows_of_keys(table: DataFrame, keys: DataFrame, key: str, key_rows: int,
-                 limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
-    """Rows of ``table`` whose ``key`` is among ``keys`` (``key_rows`` of them). Up to
-    ``limit`` keys are broadcast, so the table is scanned in place and never shuffled;
-    beyond it both sides shuffle on the key."""
-    if key_rows <= limit:
-        return table.join(F.broadcast(keys), key, "left_semi")
+def rows_of_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``table`` whose ``key`` is among ``keys``."""
     return table.join(keys, key, "left_semi")
 
 

@@ -115,7 +115,7 @@ def coaching_queue(summary: DataFrame, stored: DataFrame, size: int = COACHING_Q
     columns = ["rank", "agent_name", "total_upsell_amount", "call_timestamp", "transcript_text"]
     return calls.select(*columns).unionByName(placeholders).select(
         F.col("rank").cast("int"), *columns[1:]
-    )
+    ).orderBy("rank", "call_timestamp")
 
 
 def kpi_totals(summary: DataFrame) -> DataFrame:

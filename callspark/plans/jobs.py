@@ -28,7 +28,7 @@ from callspark.plans.status import load_status, run_counts
 from callspark.plans.synth import synthesize_calls as synthesize_from_events
 from callspark.rules import DEFAULT_RULES, ScoringRules
 from callspark.schemas import AGENT_SUMMARY, CALL_FACTS, DAILY_SUMMARY, STORED_CALLS, conform
-from callspark.session import prepare, run_folder, spread
+from callspark.session import prepare, run_folder
 from callspark.sources import landing
 from callspark.sources.json_export import export_calls
 from callspark.sources.warehouse import Warehouse
@@ -244,7 +244,7 @@ def orphan_facts(spark, tables_dir):
 # Per-call functions -----------------------------------------------------------------
 def clean_text(spark, tables_dir):
     """Raw and cleaned transcript of every landed record."""
-    records = spread(table(spark, tables_dir, "call_records"))
+    records = table(spark, tables_dir, "call_records")
     return records.select(
         "source_file", "line_no", F.col("transcript_text").alias("raw"),
         clean_text_column(F.col("transcript_text")).alias("cleaned"),
@@ -287,7 +287,7 @@ def detect_conversion(spark, tables_dir, rules: ScoringRules = DEFAULT_RULES):
     """Sale flag, phrase and confidence per stored call."""
     from callspark.functions.scoring import detect_conversion as score
 
-    stored = spread(table(spark, tables_dir, "stored_calls").select("call_id", "transcript_text"))
+    stored = table(spark, tables_dir, "stored_calls").select("call_id", "transcript_text")
     return score(stored, rules=rules).select("call_id", "is_conversion", "conversion_phrase", "conversion_confidence")
 
 
@@ -295,7 +295,7 @@ def extract_upsell(spark, tables_dir, rules: ScoringRules = DEFAULT_RULES):
     """Upsell flag, amount and product per stored call."""
     from callspark.functions.scoring import extract_upsell as score
 
-    stored = spread(table(spark, tables_dir, "stored_calls").select("call_id", "transcript_text"))
+    stored = table(spark, tables_dir, "stored_calls").select("call_id", "transcript_text")
     return score(stored, rules=rules).select("call_id", "has_upsell", "upsell_amount", "upsell_product")
 
 
@@ -304,7 +304,7 @@ def analyze_sentiment(spark, tables_dir, rules: ScoringRules = DEFAULT_RULES):
     from callspark.functions.scoring import SENTIMENT_COLUMNS
     from callspark.functions.scoring import analyze_sentiment as score
 
-    stored = spread(table(spark, tables_dir, "stored_calls").select("call_id", "transcript_text"))
+    stored = table(spark, tables_dir, "stored_calls").select("call_id", "transcript_text")
     return score(stored, rules=rules).select("call_id", *SENTIMENT_COLUMNS)
 
 
@@ -317,7 +317,7 @@ def amount_overflow_calls(spark, tables_dir, rules: ScoringRules = DEFAULT_RULES
     """Stored calls whose upsell amount does not fit the fact table."""
     from callspark.functions.scoring import extract_upsell as score
 
-    stored = spread(table(spark, tables_dir, "stored_calls").select("call_id", "transcript_text"))
+    stored = table(spark, tables_dir, "stored_calls").select("call_id", "transcript_text")
     scored = score(stored, rules=rules)
     return scored.filter(F.col("amount_overflow")).select(
         "call_id", "upsell_amount", "upsell_product", F.lit(validate.AMOUNT_OVERFLOW).alias("reject_reason")
@@ -335,7 +335,7 @@ def document_sentiment(spark, tables_dir, rules: ScoringRules = DEFAULT_RULES):
     from callspark.functions.scoring import SENTIMENT_COLUMNS
     from callspark.functions.scoring import analyze_sentiment as score
 
-    docs = spread(table(spark, tables_dir, "documents").filter(F.col("text").isNotNull()))
+    docs = table(spark, tables_dir, "documents").filter(F.col("text").isNotNull())
     cleaned = docs.select("doc_id", clean_text_column(F.col("text")).alias("text"))
     return score(cleaned, "text", rules).select("doc_id", *SENTIMENT_COLUMNS)
 
@@ -405,7 +405,7 @@ def top_performers_from_landing(spark, tables_dir, limit: int = 10, rules: Scori
 
 def synthesize_calls(spark, tables_dir):
     """Deterministic raw sample calls, with known dirt, from the events table."""
-    return synthesize_from_events(spread(table(spark, tables_dir, "events")))
+    return synthesize_from_events(table(spark, tables_dir, "events"))
 
 
 # Loads ------------------------------------------------------------------------------
@@ -456,7 +456,7 @@ def insert_if_absent(spark, tables_dir, run_ts=None):
     """Append first arrivals of clean landed records not stored yet; returns them."""
     wh = warehouse(spark, tables_dir, "insert_if_absent")
     clean = wh.stage(_clean_landed(spark, tables_dir), "clean")
-    appended = dedup.new_calls(clean, wh.read("stored_calls"), zoneless(run_ts or default_run_ts()), clean.count())
+    appended = dedup.new_calls(clean, wh.read("stored_calls"), zoneless(run_ts or default_run_ts()))
     return wh.read_segment("stored_calls", wh.append("stored_calls", appended))
 
 
@@ -480,11 +480,12 @@ def run_metrics(spark, tables_dir, run_ts=None):
 
 def load_status_report(spark, tables_dir):
     """One status row over landing, stored, scored and ranking figures."""
+    facts = table(spark, tables_dir, "call_facts")
     return load_status(
         table(spark, tables_dir, "call_files"),
         table(spark, tables_dir, "stored_calls"),
-        table(spark, tables_dir, "call_facts"),
-        _agent_summary(spark, tables_dir),
+        facts,
+        summaries.refreshed_agent_summary(facts, table(spark, tables_dir, "agent_summary"), zoneless(default_run_ts())),
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from callspark.operators.dedup import new_calls
 from callspark.operators.enrich import fact_rows, overflow_rows, score_stored
-from callspark.operators.lookups import BROADCAST_KEYS_LIMIT, pending_keys, rows_of_keys, zoneless
+from callspark.operators.lookups import pending_keys, rows_of_keys, zoneless
 from callspark.operators.summaries import (
     refresh_touched_days,
     refreshed_agent_summary,
@@ -133,7 +133,7 @@ def ingest(wh: Warehouse, landed: DataFrame, run_ts: Column, result: RunResult)
         result.quarantine.append(quarantine_records(wh, rejected_rows(classified, SILVER), run_ts))
     if counts["clean"]:
         stored_ids = wh.read("stored_calls").select("call_id")
-        appended = new_calls(clean_rows(classified), stored_ids, run_ts, counts["clean"])
+        appended = new_calls(clean_rows(classified), stored_ids, run_ts)
         result.stored.append(wh.append("stored_calls", appended))
     return counts
 
@@ -144,8 +144,7 @@ def score_pending(wh: Warehouse, run_ts: Column, result: RunResult, n: int | Non
     calls were pending in this round.
 
     Pending calls are found from key columns only, staged and counted; their
-    transcripts are then picked out of the stored table by a semi-join that broadcasts
-    the keys when they are few, so stored transcripts are never shuffled.
+    transcripts are then picked out of the stored table by a semi-join.
 
     An unbounded backlog is scored once and staged, so the fact append and the
     overflow quarantine read the scores instead of rescoring. A bounded round of at
@@ -155,11 +154,7 @@ def score_pending(wh: Warehouse, run_ts: Column, result: RunResult, n: int | Non
     """
     stored, facts = wh.read("stored_calls"), wh.read("call_facts")
     keys, found = wh.stage_counted(pending_keys(stored, facts, overflow_ids(wh), n), "pending")
-    pending = rows_of_keys(stored, keys, "call_id", found["rows"])
-    if found["rows"] <= BROADCAST_KEYS_LIMIT:
-        # New calls sit together in the newest stored files; spread them over the
-        # cores before the regex scoring instead of scoring them in a few tasks.
-        pending = pending.repartition(wh.spark.sparkContext.defaultParallelism)
+    pending = rows_of_keys(stored, keys, "call_id")
     overflow = {"overflow": F.col("amount_overflow")}
     if n is None:
         scored, counts = wh.stage_counted(score_stored(pending, run_ts, rules), "scored", **overflow)

@@ -32,8 +32,8 @@ def _single_row(parts: dict[str, DataFrame]) -> DataFrame:
 
 def load_status(objects: DataFrame, stored: DataFrame, facts: DataFrame, agent_summary: DataFrame) -> DataFrame:
     """One row: landing statistics, stored-call profile, conversion totals, the
-    sentiment distribution as a map, and the top five performers in order. Each table
-    is read once, so every part sees the same version."""
+    sentiment distribution as a map, and the top five performers in order. All parts
+    that need the scored calls take them from ``facts``, so they see the same version."""
     landing = landing_stats(objects).select(F.struct("*").alias("landing"))
     silver = silver_stats(stored).select(F.struct("*").alias("silver"))
     conversion = conversion_metrics(facts).select(F.struct("*").alias("conversion"))

@@ -57,14 +57,9 @@ NEGATIVE_WORDS: tuple[str, ...] = (
     "unprofessional", "unsatisfied", "upset", "useless", "waste", "worst",
 )
 
-# Negators that flip the polarity of a lexicon word within the next two tokens. The
-# contracted forms (don't, can't, ...) are listed for completeness but never match,
-# because tokens split at the apostrophe.
-NEGATION_WORDS: tuple[str, ...] = (
-    "not", "no", "never", "neither", "nor",
-    "don't", "doesn't", "didn't", "won't", "wouldn't",
-    "shouldn't", "couldn't", "can't", "cannot",
-)
+# Negators that flip the polarity of a lexicon word within the next two tokens.
+# Contracted forms (don't, can't, ...) are none, because tokens split at the apostrophe.
+NEGATION_WORDS: tuple[str, ...] = ("not", "no", "never", "neither", "nor", "cannot")
 
 # A token is a maximal run of Unicode letters, digits and underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"

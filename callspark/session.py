@@ -37,14 +37,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``. Where no such
-    folder is set (a local session), a fresh local one is made and set."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``. A local session
+    without such a folder gets a fresh local one; a cluster's executors could not share
+    that, so there an unset folder is an error."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="callspark-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -54,19 +57,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder name for one run of job ``name`` under the scratch root."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def spread(df):
-    """``df`` with at least one partition per core, for CPU-heavy per-row stages (regex
-    cleaning and scoring) that follow a file scan directly. Small inputs often arrive
-    as one file with one row group, so a single task would do all the work; large
-    inputs already have many splits and are returned unchanged, with no shuffle added.
-
-    Only shuffle-free plans are inspected: after a shuffle the partition count is the
-    shuffle's, and asking an adaptive plan for its partitions would run its stages."""
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    if "Exchange" in plan or "AdaptiveSparkPlan" in plan:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -14,8 +14,7 @@ def export_calls(stored: DataFrame, folder: str) -> DataFrame:
     transcript_text, all strings) as JSON Lines files in ``folder``, and return the
     folder read back with the all-string call schema and each object's file name.
 
-    JSON Lines keeps the file count proportional to the tasks, not to the calls; the
-    loader reads either shape.
+    JSON Lines keeps the file count proportional to the tasks, not to the calls.
     """
     docs = stored.select(
         "call_id",

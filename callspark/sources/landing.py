@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callspark.schemas import CALL_FIELDS
-from callspark.session import spread
 
 DEFAULT_PREFIX = "bronze/"
 DEFAULT_BUCKET = "calls"
@@ -35,7 +34,7 @@ SCHEME_AND_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (any depth) as a landing object. ``path`` is the key
-    relative to ``root``; ``body`` is the content decoded as UTF-8. Spark's file
+    relative to ``root``; ``body`` is the content as UTF-8, null if it is not that. Spark's file
     listing skips names starting with '_' or '.'."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     root_path = re.sub(SCHEME_AND_AUTHORITY, "", root).rstrip("/")
@@ -44,7 +43,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         key.substr(len(root_path) + 2, 1 << 30).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("size_bytes"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
@@ -106,9 +105,11 @@ def decode_documents(files: DataFrame) -> DataFrame:
     Repeated keys keep their last value when ``spark.sql.variant.allowDuplicateKeys``
     is on.
     """
-    parsed = spread(files).withColumn(
-        "_doc", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    )
+    # A body that is one value parses in a list and as a member; text that closes one of
+    # them early, or goes on after it, fails in the other.
+    member = F.try_parse_json(F.concat(F.lit('{"d":'), F.col("body"), F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    parsed = files.withColumn("_doc", F.when(member.isNotNull(), listed))
     items = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
     fields = F.when(F.size(items) == 1, F.try_variant_get(items[0], "$", "map<string,variant>"))
     parsed = parsed.withColumn("_fields", fields)

@@ -10,6 +10,7 @@ from callspark.operators import dedup, validate
 from callspark.plans import jobs
 from callspark.rules import CONVERSION_PATTERNS, UPSELL_PATTERNS
 from callspark.schemas import CALL_FIELDS
+from callspark.sources import landing
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -137,3 +138,20 @@ def test_synthesized_calls_cover_every_rule(spark, small_tables):
     assert scored.filter(F.col("amount_overflow")).limit(1).count() == 1
     again = [tuple(r) for r in jobs.synthesize_calls(spark, small_tables).orderBy("source_file", "call_id").collect()]
     assert again == [tuple(r) for r in calls.orderBy("source_file", "call_id").collect()]
+
+
+def test_text_after_the_document_makes_it_unreadable(spark):
+    # Made-up call documents, most of them damaged on purpose.
+    good = '{"call_id":"a","agent_name":"b","timestamp":"c","transcript_text":"d"}'
+    bodies = [good, f" {good}\n", f"{good}]", f"{good}] trailing", f"{good}],[1", f'{good}}},{{"a":1', None]
+    files = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    status = {r.i: r.status for r in landing.decode_documents(files).collect()}
+    assert [status[i] for i in range(len(bodies))] == ["ok", "ok"] + ["unreadable_json"] * 5
+
+
+def test_a_file_that_is_not_utf8_has_no_body(spark, tmp_path):
+    # A made-up file with a broken character beside a sound one.
+    (tmp_path / "bad.json").write_bytes(b'{"a": "\xff"}')
+    (tmp_path / "good.json").write_text('{"a": "é"}', encoding="utf-8")
+    found = {r.path: r.body for r in landing.list_objects(spark, str(tmp_path)).collect()}
+    assert found == {"bad.json": None, "good.json": '{"a": "é"}'}

@@ -48,14 +48,14 @@ def test_first_arrival_is_pre_aggregated(spark, small_tables):
     assert "Window" not in plan
 
 
-def test_small_batch_probes_stored_keys_without_shuffling_them(spark, small_tables):
+def test_key_lookup_reads_only_the_key_column(spark, small_tables):
     stored = spark.read.parquet(f"{small_tables}/stored_calls.parquet")
     batch = spark.createDataFrame([("CALL_X",), ("CALL_Y",)], "call_id string")
-    plan = _plan(absent_keys(batch, stored, "call_id", candidate_rows=2))
-    assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
-    big = _plan(absent_keys(batch, stored, "call_id", candidate_rows=10**9))
-    assert "LeftAnti" in big
+    absent = absent_keys(batch, stored, "call_id")
+    plan = _plan(absent)
+    assert "LeftAnti" in plan
+    assert "ReadSchema: struct<call_id:string>" in plan
+    assert absent.count() == 2
 
 
 def test_summary_merge_reads_the_facts_once(spark, small_tables):
