@@ -6,7 +6,9 @@ order's first values lie next to each other, the more closely the more values th
 Each text is compared with its neighbours there, so a crowded region is searched at the
 depth that its crowd needs and a sparse one from the first values on. In a crowd every
 text is also compared with the region's most typical texts, which edited copies of one
-original have in common. Candidates are confirmed on their whole sets.
+original have in common. How similar two neighbours are is estimated from a second, finer
+sketch: the least hash in each of many equal ranges. It sees most of a small set, so few
+pairs below the similarity asked for get through. Candidates are confirmed on their whole sets.
 """
 
 from __future__ import annotations
@@ -23,19 +25,23 @@ from callspark.llm.words import hashed_words, mix, runs
 
 N_VALUES = 64
 N_ORDERS = 16
+#: Bytes of a signature's values in the sorted orders, and of the finer sketch after them.
+VALUE_BYTES = 2 * N_VALUES
+N_RANGES = 256
 #: First values of an order that candidates share at least.
 DEPTH = 4
 #: Neighbours on one side that a text is compared with in each order, and typical texts.
 NEIGHBOURS = 24
 TYPICAL = 4
-#: Of these, the most agreeing are confirmed first. The others follow where that left two
+#: Of these, the most similar are confirmed first. The others follow where that left two
 #: texts apart, so a crowd of copies is not confirmed pair by pair.
 BEST = 4
-#: Agreeing share of values that a candidate may have less than the similarity asked for.
-MARGIN = 0.16
+#: Standard errors that a candidate's estimate may lie below the similarity asked for.
+MARGIN = 3.5
 #: Links that one task confirms together.
 SLICE_LINKS = 20_000
 
+_RANGES = np.arange(N_RANGES, dtype=np.uint64) * np.uint64(2**64 // N_RANGES)
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, N_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -53,6 +59,30 @@ def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
                 yield runs(w.hashes[a:b], b - a) + np.uint64(b - a) if b > a else np.empty(0, np.uint64)
 
 
+def _signature(hashes: np.ndarray) -> bytes:
+    """A set's MinHash values, then a byte for the least hash in each range (0: none there)."""
+    least = np.array([(hashes * factor).min() for factor in _FACTORS])
+    first = np.searchsorted(hashes, _RANGES)
+    filled = np.diff(first, append=len(hashes)) > 0
+    fine = np.zeros(N_RANGES, np.uint8)
+    fine[filled] = (hashes[first[filled]] & np.uint64(0xFFFFFFFF)) % np.uint64(255) + np.uint64(1)
+    return (mix(least) >> np.uint64(48)).astype(">u2").tobytes() + fine.tobytes()
+
+
+def _near(fine: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The estimated similarity of each pair of rows, and whether it may be the one asked for."""
+    estimate, near = np.empty(len(left)), np.empty(len(left), bool)
+    for s in range(0, len(left), 50_000):
+        a, b = fine[left[s : s + 50_000]], fine[right[s : s + 50_000]]
+        filled = np.count_nonzero(a | b, axis=1)
+        estimate[s : s + 50_000] = (np.count_nonzero(a == b, axis=1) - N_RANGES + filled) / filled
+        # What share of the union the ranges show follows from how many are filled.
+        seen = filled / (N_RANGES * -np.log1p(-np.minimum(filled, N_RANGES - 0.5) / N_RANGES))
+        error = np.sqrt(similarity * (1 - similarity) * (1 - np.minimum(seen, 1)) / filled)
+        near[s : s + 50_000] = estimate[s : s + 50_000] >= similarity - MARGIN * error - 1 / filled
+    return estimate, near
+
+
 def _sketches(docs: DataFrame, n_words: int) -> DataFrame:
     """For each row its set's size, fingerprint and signature (null without words)."""
 
@@ -61,8 +91,7 @@ def _sketches(docs: DataFrame, n_words: int) -> DataFrame:
         for part in shingle_sets(texts, n_words):
             sizes.append(len(part))
             prints.append(int(mix(part).sum(dtype=np.uint64).view(np.int64)) if len(part) else None)
-            least = [(part * factor).min() for factor in _FACTORS] if len(part) else []
-            signatures.append((np.array(least) >> np.uint64(32)).astype(">u4").tobytes() if len(part) else None)
+            signatures.append(_signature(part) if len(part) else None)
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(signatures, pa.binary())],
             ["n_shingles", "node", "signature"],
@@ -72,20 +101,20 @@ def _sketches(docs: DataFrame, n_words: int) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), made("text").alias("s")).select("doc_id", "row", "s.*")
 
 
-def _candidates(nodes: DataFrame, least_agreement: float, best: int | None = None) -> DataFrame:
+def _candidates(nodes: DataFrame, similarity: float, best: int | None = None) -> DataFrame:
     """Pairs of nodes of different components that are near each other in one of the orders.
 
-    With `best`, only the most agreeing so many of each node in each order.
+    With `best`, only the most similar so many of each node in each order.
     """
-    width = N_VALUES // N_ORDERS * 4
+    width = VALUE_BYTES // N_ORDERS
 
     def turned(order: int) -> Column:
-        at = order * width
-        return F.concat(F.substring("signature", at + 1, N_VALUES * 4 - at), F.substring("signature", 1, at)) if at else F.col("signature")
+        cuts = ((order * width, VALUE_BYTES), (0, order * width), (VALUE_BYTES, VALUE_BYTES + N_RANGES))
+        return F.concat(*[F.substring("signature", a + 1, b - a) for a, b in cuts])
 
     orders = nodes.select("node", "component", F.posexplode(F.array(*map(turned, range(N_ORDERS)))).alias("order", "turned"))
     # A region is never cut: it shares the order's first values, which deal it out.
-    dealt = orders.withColumn("region", F.xxhash64("order", F.substring("turned", 1, DEPTH * 4)))
+    dealt = orders.withColumn("region", F.xxhash64("order", F.substring("turned", 1, DEPTH * 2)))
     crowded = dealt.groupBy("region").count().where("count > 1").select("region")
     rows = dealt.join(crowded, "region").repartition("region").sortWithinPartitions("region", "turned", "node")
 
@@ -95,7 +124,7 @@ def _candidates(nodes: DataFrame, least_agreement: float, best: int | None = Non
             region = batch.column(0).to_numpy()
             node = batch.column(1).to_numpy()
             component = batch.column(3).to_numpy()
-            values = np.frombuffer(b"".join(batch.column(2).to_pylist()), ">u4").reshape(len(node), N_VALUES).astype(np.uint32)
+            values = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(len(node), -1)
             new = 0
             if kept is not None:
                 new = len(kept[0])
@@ -111,13 +140,12 @@ def _candidates(nodes: DataFrame, least_agreement: float, best: int | None = Non
                 typical = _typical(values[a:b]) + a if b - a > NEIGHBOURS else np.empty(0, int)
                 pairs += [(np.full(b - a, t), np.arange(a, b)) for t in typical]
             left, right = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.empty(0, int),) * 2
-            agreement = np.concatenate(
-                [(values[left[s : s + 100_000]] == values[right[s : s + 100_000]]).mean(1) for s in range(0, len(left), 100_000)] or [np.empty(0)]
-            )
-            near = (agreement >= least_agreement) & (component[left] != component[right])
+            other = component[left] != component[right]
+            left, right = left[other], right[other]
+            estimate, near = _near(values[:, VALUE_BYTES:], left, right, similarity)
             left, right = left[near], right[near]
             if best:
-                chosen = _best(left, right, agreement[near], best)
+                chosen = _best(left, right, estimate[near], best)
                 left, right = left[chosen], right[chosen]
             a, b = node[left], node[right]
             yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
@@ -128,10 +156,10 @@ def _candidates(nodes: DataFrame, least_agreement: float, best: int | None = Non
     return rows.select("region", "node", "turned", "component").mapInArrow(compare, "a long, b long").distinct()
 
 
-def _best(left: np.ndarray, right: np.ndarray, agreement: np.ndarray, best: int) -> np.ndarray:
-    """Which pairs are among the most agreeing ones of either end."""
+def _best(left: np.ndarray, right: np.ndarray, estimate: np.ndarray, best: int) -> np.ndarray:
+    """Which pairs are among the most similar ones of either end."""
     ends = np.concatenate([left, right])
-    order = np.lexsort((-np.tile(agreement, 2), ends))
+    order = np.lexsort((-np.tile(estimate, 2), ends))
     first = np.flatnonzero(np.diff(ends[order], prepend=-1))
     chosen = np.zeros(len(ends), bool)
     chosen[order] = np.arange(len(ends)) - np.repeat(first, np.diff(first, append=len(ends))) < best
@@ -140,6 +168,7 @@ def _best(left: np.ndarray, right: np.ndarray, agreement: np.ndarray, best: int)
 
 def _typical(values: np.ndarray) -> np.ndarray:
     """The rows that agree most with each column's commonest value."""
+    values = np.ascontiguousarray(values[:, :VALUE_BYTES]).view(np.uint16)
     common = []
     for column in values.T:
         found, n = np.unique(column, return_counts=True)
@@ -201,13 +230,12 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     docs = docs.select("doc_id", "text")
     sketches = stored(_sketches(docs, n_words), "sketches")
     nodes = sketches.where("node is not null").groupBy("node").agg(F.min("signature").alias("signature"))
-    least = percent / 100 - MARGIN
     alone = nodes.withColumn("component", F.col("node"))
-    links = stored(_candidates(alone, least, BEST), "candidates")
+    links = stored(_candidates(alone, percent / 100, BEST), "candidates")
     links = stored(_confirmed(docs, sketches, links, n_words, percent), "links")
     groups = connected_components(links).withColumnRenamed("id", "node")
     apart = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = stored(_candidates(apart, least), "candidates")
+    rest = stored(_candidates(apart, percent / 100), "candidates")
     linked = connected_components(links.union(_confirmed(docs, sketches, rest, n_words, percent)))
     placed = sketches.join(linked.withColumnRenamed("id", "node"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
