@@ -390,6 +390,11 @@ def duplicate_calls(spark, tables_dir):
     return dedup.duplicate_calls(_clean_landed(spark, tables_dir), table(spark, tables_dir, "stored_calls"))
 
 
+def conflicting_calls(spark, tables_dir):
+    """Calls that arrived in differing versions, of which loading keeps only the first."""
+    return dedup.conflicting_calls(_clean_landed(spark, tables_dir), table(spark, tables_dir, "stored_calls"))
+
+
 def approx_distinct_calls(spark, tables_dir):
     """Clean landed rows and estimated distinct call ids per landing date."""
     return reports.approx_distinct_calls(_clean_landed(spark, tables_dir))
