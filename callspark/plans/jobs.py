@@ -390,9 +390,12 @@ def duplicate_calls(spark, tables_dir):
     return dedup.duplicate_calls(_clean_landed(spark, tables_dir), table(spark, tables_dir, "stored_calls"))
 
 
-def conflicting_calls(spark, tables_dir):
-    """Calls that arrived in differing versions, of which loading keeps only the first."""
-    return dedup.conflicting_calls(_clean_landed(spark, tables_dir), table(spark, tables_dir, "stored_calls"))
+def conflicting_calls(spark, tables_dir, prefix: str = landing.DEFAULT_PREFIX):
+    """Calls that arrived in differing versions, as records or documents, of which
+    loading keeps only the first."""
+    prepare(spark)
+    landed = validate.landed_records(table(spark, tables_dir, "call_records"), table(spark, tables_dir, "call_files"), prefix)
+    return dedup.conflicting_calls(validate.clean_rows(validate.classify(landed)), table(spark, tables_dir, "stored_calls"))
 
 
 def approx_distinct_calls(spark, tables_dir):

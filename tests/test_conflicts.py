@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from callspark.operators import validate
 from callspark.operators.dedup import conflicting_calls
 from callspark.plans import jobs
 
@@ -39,7 +40,8 @@ def test_no_landed_calls_give_no_conflicts(spark):
 
 
 def test_equals_a_count_over_whole_rows(spark, small_tables):
-    clean = jobs._clean_landed(spark, small_tables).toPandas()
+    landed = validate.landed_records(*[jobs.table(spark, small_tables, t) for t in ("call_records", "call_files")])
+    clean = validate.clean_rows(validate.classify(landed)).toPandas()
     stored = jobs.table(spark, small_tables, "stored_calls").toPandas()
     versions = {}
     for rows in (clean, stored):
