@@ -14,6 +14,8 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 HIDDEN = set("head iframe noscript object script style svg template title".split())
+#: Elements that can stand in a head; any other one, or text, ends a head left open.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements that an opening one of the same kind closes, unless a list or table lies between.
 CLOSING = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 _NAMES = re.compile("[a-z]{2,}")
@@ -43,6 +45,8 @@ class _Splitter(HTMLParser):
         self.blocks: list[Block] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.stack[-1].tag == "head" and tag not in IN_HEAD:
+            self.pop()
         if tag in INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -74,6 +78,8 @@ class _Splitter(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1].tag == "head" and data.strip():
+            self.pop()
         if not self.stack[-1].hidden:
             self.parts.append(data)
             self.linked += self.links * len(data)

@@ -6,6 +6,7 @@ from callspark.llm import similar_vectors
 from callspark.llm.example_pages import example_pages
 from callspark.llm.main_text import fit_main_text, main_text
 from callspark.llm.nearest import nearest
+from callspark.llm.page_blocks import split_page
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -62,3 +63,10 @@ def test_main_text_of_unseen_pages(spark):
     page = "<nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>Some  longer\n text<br>that goes on.<p>More of it here.</article><footer>&copy; us</footer>"
     odd = spark.createDataFrame([(page,), (None,), ("",)], "html string")
     assert [r[0] for r in odd.select(main_text(model)("html")).collect()] == ["A & B\nSome longer text that goes on.\nMore of it here.", "", ""]
+
+
+def test_a_head_ends_without_its_closing_tag():
+    # Made-up pages; the closing tag of a head is optional.
+    start = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><noscript><img src=x></noscript><script>s()</script>"
+    for rest in ("<body><p>Text", "</head><body><p>Text", "<p>Text", "\n<a href=x>Text</a>", "\nText"):
+        assert [b.text for b in split_page(start + rest)] == ["Text"], rest
