@@ -9,11 +9,15 @@ text is also compared with the region's most typical texts, which edited copies
 original have in common. How similar two neighbours are is estimated from a second, finer
 sketch: the least hash in each of many equal ranges. It sees most of a small set, so few
 pairs below the similarity asked for get through. Candidates are confirmed on their whole sets.
+This joins most copies quickly. Then all texts that share an order's first values but are
+still apart are compared by their finer sketches, large regions in tiles, so that no link
+depends on how crowded its region is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +37,11 @@ DEPTH = 4
 #: Neighbours on one side that a text is compared with in each order, and typical texts.
 NEIGHBOURS = 24
 TYPICAL = 4
-#: Of these, the most similar are confirmed first. The others follow where that left two
-#: texts apart, so a crowd of copies is not confirmed pair by pair.
+#: Of these, only the most similar are confirmed, so a crowd of copies is not confirmed pair by pair.
 BEST = 4
+#: Texts in one tile of a region, and the most in a cell that is compared together with others.
+TILE_ROWS = 4096
+FEW = 32
 #: Standard errors that a candidate's estimate may lie below the similarity asked for.
 MARGIN = 3.5
 #: Links that one task confirms together.
@@ -69,6 +75,14 @@ def _signature(hashes: np.ndarray) -> bytes:
     return (mix(least) >> np.uint64(48)).astype(">u2").tobytes() + fine.tobytes()
 
 
+def _least_estimate(filled: np.ndarray, similarity: float) -> np.ndarray:
+    """The lowest estimate, by the number of filled ranges, that may stand for the similarity asked for."""
+    # What share of the union the ranges show follows from how many are filled.
+    seen = filled / (N_RANGES * -np.log1p(-np.minimum(filled, N_RANGES - 0.5) / N_RANGES))
+    error = np.sqrt(similarity * (1 - similarity) * (1 - np.minimum(seen, 1)) / filled)
+    return similarity - MARGIN * error - 1 / filled
+
+
 def _near(fine: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """The estimated similarity of each pair of rows, and whether it may be the one asked for."""
     estimate, near = np.empty(len(left)), np.empty(len(left), bool)
@@ -76,10 +90,7 @@ def _near(fine: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: flo
         a, b = fine[left[s : s + 50_000]], fine[right[s : s + 50_000]]
         filled = np.count_nonzero(a | b, axis=1)
         estimate[s : s + 50_000] = (np.count_nonzero(a == b, axis=1) - N_RANGES + filled) / filled
-        # What share of the union the ranges show follows from how many are filled.
-        seen = filled / (N_RANGES * -np.log1p(-np.minimum(filled, N_RANGES - 0.5) / N_RANGES))
-        error = np.sqrt(similarity * (1 - similarity) * (1 - np.minimum(seen, 1)) / filled)
-        near[s : s + 50_000] = estimate[s : s + 50_000] >= similarity - MARGIN * error - 1 / filled
+        near[s : s + 50_000] = estimate[s : s + 50_000] >= _least_estimate(filled, similarity)
     return estimate, near
 
 
@@ -101,18 +112,15 @@ def _sketches(docs: DataFrame, n_words: int) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), made("text").alias("s")).select("doc_id", "row", "s.*")
 
 
-def _candidates(nodes: DataFrame, similarity: float, best: int | None = None) -> DataFrame:
-    """Pairs of nodes of different components that are near each other in one of the orders.
-
-    With `best`, only the most similar so many of each node in each order.
-    """
+def _candidates(nodes: DataFrame, similarity: float) -> DataFrame:
+    """The most similar pairs of nodes among those near each other in one of the orders."""
     width = VALUE_BYTES // N_ORDERS
 
     def turned(order: int) -> Column:
         cuts = ((order * width, VALUE_BYTES), (0, order * width), (VALUE_BYTES, VALUE_BYTES + N_RANGES))
         return F.concat(*[F.substring("signature", a + 1, b - a) for a, b in cuts])
 
-    orders = nodes.select("node", "component", F.posexplode(F.array(*map(turned, range(N_ORDERS)))).alias("order", "turned"))
+    orders = nodes.select("node", F.posexplode(F.array(*map(turned, range(N_ORDERS)))).alias("order", "turned"))
     # A region is never cut: it shares the order's first values, which deal it out.
     dealt = orders.withColumn("region", F.xxhash64("order", F.substring("turned", 1, DEPTH * 2)))
     crowded = dealt.groupBy("region").count().where("count > 1").select("region")
@@ -123,12 +131,11 @@ def _candidates(nodes: DataFrame, similarity: float, best: int | None = None) ->
         for batch in batches:
             region = batch.column(0).to_numpy()
             node = batch.column(1).to_numpy()
-            component = batch.column(3).to_numpy()
             values = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(len(node), -1)
             new = 0
             if kept is not None:
                 new = len(kept[0])
-                region, node, values, component = (np.concatenate(x) for x in zip(kept, (region, node, values, component)))
+                region, node, values = (np.concatenate(x) for x in zip(kept, (region, node, values)))
             pairs = []
             for lag in range(1, min(NEIGHBOURS + TYPICAL, len(node) - 1) + 1):
                 at = np.flatnonzero(region[lag:] == region[:-lag])
@@ -140,20 +147,19 @@ def _candidates(nodes: DataFrame, similarity: float, best: int | None = None) ->
                 typical = _typical(values[a:b]) + a if b - a > NEIGHBOURS else np.empty(0, int)
                 pairs += [(np.full(b - a, t), np.arange(a, b)) for t in typical]
             left, right = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.empty(0, int),) * 2
-            other = component[left] != component[right]
+            other = left != right
             left, right = left[other], right[other]
             estimate, near = _near(values[:, VALUE_BYTES:], left, right, similarity)
             left, right = left[near], right[near]
-            if best:
-                chosen = _best(left, right, estimate[near], best)
-                left, right = left[chosen], right[chosen]
+            chosen = _best(left, right, estimate[near], BEST)
+            left, right = left[chosen], right[chosen]
             a, b = node[left], node[right]
             yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
             last = np.arange(max(edges[-2], len(node) - NEIGHBOURS), len(node))
             carried = np.concatenate([np.setdiff1d(typical, last), last])
-            kept = region[carried], node[carried], values[carried], component[carried]
+            kept = region[carried], node[carried], values[carried]
 
-    return rows.select("region", "node", "turned", "component").mapInArrow(compare, "a long, b long").distinct()
+    return rows.select("region", "node", "turned").mapInArrow(compare, "a long, b long").distinct()
 
 
 def _best(left: np.ndarray, right: np.ndarray, estimate: np.ndarray, best: int) -> np.ndarray:
@@ -176,6 +182,109 @@ def _typical(values: np.ndarray) -> np.ndarray:
     return np.argsort(-(values == np.array(common)).sum(1), kind="stable")[:TYPICAL]
 
 
+def _remaining(nodes: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of nodes in different groups that share an order's first values and may be similar enough.
+
+    A region's rows are dealt out to tiles, and each pair of tiles is compared in a cell of
+    its own. A group that fills tiles alone is only compared with the rest of its region.
+    """
+    width = VALUE_BYTES // N_ORDERS
+    firsts = [F.xxhash64(F.lit(order), F.substring("signature", order * width + 1, DEPTH * 2)) for order in range(N_ORDERS)]
+    apart = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = apart.select("node", "component", F.explode(F.array(*firsts)).alias("region"))
+    parts = placed.groupBy("region", "component").agg(F.count("*").alias("n"))
+    regions = parts.groupBy("region").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
+    alone = F.when(F.col("top.n") > TILE_ROWS, F.col("top.n")).otherwise(0)
+    sizes = regions.select(
+        "region",
+        F.when(alone > 0, F.col("top.component")).alias("crowd"),
+        F.ceil((F.col("n") - alone) / TILE_ROWS).alias("tiles"),
+        F.ceil(alone / TILE_ROWS).alias("crowd_tiles"),
+    )
+    crowd, dealt = F.col("component").eqNullSafe(F.col("crowd")), F.xxhash64("node")
+    tile = F.when(crowd, F.col("tiles") + F.pmod(dealt, "crowd_tiles")).otherwise(F.pmod(dealt, "tiles"))
+    last = F.col("tiles") - 1 + F.when(crowd, 0).otherwise(F.col("crowd_tiles"))
+    tiled = placed.join(sizes, "region").select(
+        "node", "component", "region", tile.alias("tile"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")
+    )
+    cells = tiled.select(
+        "node",
+        "component",
+        F.xxhash64("region", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"),
+        F.signum(F.col("tile") - F.col("other")).cast("long").alias("side"),
+    )
+    fine = nodes.select("node", F.substring("signature", VALUE_BYTES + 1, N_RANGES).alias("fine"))
+    rows = cells.join(fine, "node").repartition("cell").sortWithinPartitions("cell")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most = _most_differing(similarity)
+        kept = [np.empty(0, np.int64)] * 4 + [np.empty((0, N_RANGES), np.uint8)]
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                fine = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, N_RANGES)
+                new = [*(batch.column(i).to_numpy() for i in range(4)), fine]
+                kept = [np.concatenate(x) for x in zip(kept, new)]
+            # The last cell may go on in the next batch.
+            whole = np.searchsorted(kept[0], kept[0][-1]) if batch is not None and len(kept[0]) else len(kept[0])
+            cell, side, node, component, fine = (x[:whole] for x in kept)
+            kept = [x[whole:] for x in kept]
+            if whole:
+                left, right = _near_in_cells(cell, side, component, fine, similarity, most)
+                a, b = node[left], node[right]
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+    return rows.select("cell", "side", "node", "component", "fine").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _most_differing(similarity: float) -> np.ndarray:
+    """By how many ranges one text fills: in how many another may differ and still be similar enough."""
+    differing = np.arange(N_RANGES + 1)
+    most = np.zeros(N_RANGES + 1, int)
+    for n in range(1, N_RANGES + 1):
+        filled = np.minimum(n + differing, N_RANGES)  # at most: what only the other text fills differs
+        most[n] = differing[differing <= filled * (1 - _least_estimate(filled, similarity)) + 1e-6].max()
+    return most
+
+
+def _near_in_cells(
+    cell: np.ndarray, side: np.ndarray, component: np.ndarray, fine: np.ndarray, similarity: float, most: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that may be similar enough, of one cell and different components.
+
+    In a cell of two tiles (sides -1 and 1) only rows of different tiles are paired.
+    """
+    edges = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+    sizes = np.diff(edges)
+    ends = np.repeat(edges[1:], sizes)
+    at = np.flatnonzero(np.repeat(sizes <= FEW, sizes))
+    pairs = [(at[:0], at[:0])]
+    for lag in range(1, FEW):
+        at = at[at + lag < ends[at]]
+        apart = at[(component[at] != component[at + lag]) & (side[at] * side[at + lag] <= 0)]
+        pairs.append((apart, apart + lag))
+    for a, b in zip(edges[:-1][sizes > FEW], edges[1:][sizes > FEW]):
+        _, group, members = np.unique(component[a:b], return_inverse=True, return_counts=True)
+        order = np.lexsort((group, members[group], side[a:b]))
+        group, tile = group[order], side[a:b][order]
+        # Where the rows begin that each row is compared with: the other tile's, or those after its own component's.
+        runs_end = np.append(np.flatnonzero(np.diff(group)) + 1, b - a)
+        starts = runs_end[np.searchsorted(runs_end, np.arange(b - a), side="right")]
+        starts = np.where(tile == 0, starts, np.where(tile < 0, np.count_nonzero(tile < 0), b - a))
+        sketches = np.ascontiguousarray(fine[a:b][order].T)
+        allowed = most[np.count_nonzero(sketches, axis=0)]
+        for i in range(np.count_nonzero(starts < b - a)):
+            s = starts[i]
+            differs = (sketches[:, s:] != sketches[:, i : i + 1]).view(np.uint8)
+            half = N_RANGES // 2  # a byte holds the count of one half
+            n = differs[:half].sum(0, dtype=np.uint8).astype(np.uint16) + differs[half:].sum(0, dtype=np.uint8)
+            near = s + np.flatnonzero(n <= allowed[i])
+            near = near[group[near] != group[i]]
+            pairs.append((np.full(len(near), a + order[i]), a + order[near]))
+    left, right = (np.concatenate(x) for x in zip(*pairs))
+    near = _near(fine, left, right, similarity)[1]
+    return left[near], right[near]
+
+
 def _confirmed(docs: DataFrame, sketches: DataFrame, links: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The links whose whole sets are similar enough, short of those that join nothing new.
 
@@ -230,12 +339,10 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     docs = docs.select("doc_id", "text")
     sketches = stored(_sketches(docs, n_words), "sketches")
     nodes = sketches.where("node is not null").groupBy("node").agg(F.min("signature").alias("signature"))
-    alone = nodes.withColumn("component", F.col("node"))
-    links = stored(_candidates(alone, percent / 100, BEST), "candidates")
+    links = stored(_candidates(nodes, percent / 100), "candidates")
     links = stored(_confirmed(docs, sketches, links, n_words, percent), "links")
     groups = connected_components(links).withColumnRenamed("id", "node")
-    apart = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = stored(_candidates(apart, percent / 100), "candidates")
+    rest = stored(_remaining(nodes, groups, percent / 100), "candidates")
     linked = connected_components(links.union(_confirmed(docs, sketches, rest, n_words, percent)))
     placed = sketches.join(linked.withColumnRenamed("id", "node"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")

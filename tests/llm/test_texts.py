@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -55,6 +56,35 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+@pytest.mark.parametrize("tile_rows", [4096, 150])
+def test_near_duplicates_in_a_crowd_just_below_the_similarity(spark, monkeypatch, tile_rows):
+    module = sys.modules[near_duplicates.__module__]
+    monkeypatch.setattr(module, "TILE_ROWS", tile_rows, raising=False)
+    monkeypatch.setattr(module, "NEIGHBOURS", 1)  # a crowd far larger than what is compared at first
+    r = random.Random(6)
+
+    def changed(words, n):
+        words = list(words)
+        for i in r.sample(range(len(words)), n):
+            words[i] = f"w{r.randrange(10**9)}"
+        return words
+
+    template = changed([""] * 200, 200)
+    crowd = [changed(template, 7) for _ in range(500)]
+    crowd += [changed(words, 4) for words in crowd[:60]]
+    crowd += [changed(crowd[99], 1) for _ in range(200)]
+    sets = [{tuple(w[i : i + 3]) for i in range(198)} for w in crowd]
+    group = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(one & sets[j]) >= 85 * len(one | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(crowd)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, n_words=3, percent=85).collect()}
+    assert [found[i] for i in range(len(sets))] == group
+
+
 @pytest.mark.parametrize("in_one_index", [20_000, 5])
 def test_repeated_passages_match_a_count_of_all_windows(docs, texts, monkeypatch, in_one_index):
     monkeypatch.setattr(repeated_passages, "INDEX_STRETCHES", in_one_index)
