@@ -17,6 +17,7 @@ from callspark.llm.main_text import fit_main_text, main_text
 from callspark.llm.near_duplicates import near_duplicates
 from callspark.llm.nearest import nearest
 from callspark.llm.repeated_passages import without_repeats
+from callspark.llm.resampling import resample
 from callspark.llm.similar_vectors import similar_vectors
 
 
@@ -91,3 +92,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = main_text(fit_main_text(example_pages()))
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark's texts, by single words."""
+    return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), longest=1, seed=2024)
