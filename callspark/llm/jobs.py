@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callspark.llm import packing, quality, sentencepieces, toxicity
+from callspark.llm.class_scores import class_scores
 from callspark.llm.example_pages import example_pages
 from callspark.llm.labelled import held_out
 from callspark.llm.main_text import fit_main_text, main_text
@@ -97,3 +98,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tenth of the documents drawn for their likeness to the benchmark's texts, by single words."""
     return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), longest=1, seed=2024)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is under a class model learnt from nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    learns = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 != 0
+    return class_scores(docs, learns).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
