@@ -7,10 +7,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def newest_first() -> list[Column]:
+    """The order in which pending calls are scored: newest first, ties by call_id."""
+    return [F.col("call_timestamp").desc_nulls_last(), F.col("call_id").asc_nulls_last()]
+
+
 def absent_keys(candidates: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Rows of ``candidates`` whose ``key`` is not in ``table``, of which only the key
     column is read. Spark picks the join from the sizes that it measures."""
@@ -31,21 +36,14 @@ def newest_pending(stored: DataFrame, facts: DataFrame, n: int = 100, excluded:
     ordered limit as a per-partition top-n followed by a merge."""
     return (
         pending_calls(stored, facts, excluded)
-        .orderBy(F.col("call_timestamp").desc_nulls_last(), F.col("call_id").asc_nulls_last())
+        .orderBy(*newest_first())
         .limit(n)
     )
 
 
-def pending_keys(stored: DataFrame, facts: DataFrame, excluded: DataFrame | None = None,
-                 n: int | None = None) -> DataFrame:
-    """Call ids of pending calls (the newest ``n`` with a limit), found from key and
-    time columns only, so no transcript is shuffled."""
-    keys = stored.select("call_id", "call_timestamp").join(facts.select("call_id"), "call_id", "left_anti")
-    if excluded is not None:
-        keys = keys.join(excluded.select("call_id"), "call_id", "left_anti")
-    if n is not None:
-        keys = keys.orderBy(F.col("call_timestamp").desc_nulls_last(), F.col("call_id").asc_nulls_last()).limit(n)
-    return keys.select("call_id")
+def pending_keys(stored: DataFrame, facts: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+    """Call ids of pending calls, found from key columns only, so no transcript is shuffled."""
+    return pending_calls(stored.select("call_id"), facts, excluded)
 
 
 def rows_of_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:

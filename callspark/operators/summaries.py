@@ -19,7 +19,7 @@ from callspark.functions.rounding import (
     mean_half_up,
     percent_half_up,
 )
-from callspark.schemas import AGENT_SUMMARY, DAILY_SUMMARY, conform
+from callspark.schemas import AGENT_SUMMARY, CALL_COUNTERS, DAILY_SUMMARY, conform
 
 
 def _is(label: str) -> Column:
@@ -29,47 +29,53 @@ def _is(label: str) -> Column:
 def agent_performance(facts: DataFrame) -> DataFrame:
     """One row per agent_name: calls, conversions, conversion rate, upsell total and
     mean per call, and positive and negative sentiment shares (percent)."""
-    n = F.count(F.lit(1))
-    grouped = facts.groupBy("agent_name").agg(
-        n.alias("total_calls"),
-        F.count_if(F.col("is_conversion")).alias("total_conversions"),
-        F.sum("upsell_amount").cast(MONEY_TOTAL).alias("total_upsell_amount"),
-        F.count_if(_is("positive")).alias("_positive"),
-        F.count_if(_is("negative")).alias("_negative"),
-    )
+    return _performance(_counted(facts, F.col("agent_name")), "agent_name")
+
+
+def _performance(counted: DataFrame, *key: str) -> DataFrame:
+    """The agent summary's metrics from counted calls."""
     calls = F.col("total_calls")
-    return grouped.select(
-        "agent_name",
+    return counted.select(
+        *key,
         "total_calls",
         "total_conversions",
         percent_half_up(F.col("total_conversions"), calls).alias("conversion_rate"),
         "total_upsell_amount",
         mean_half_up(F.col("total_upsell_amount"), calls, MONEY).alias("avg_upsell_per_call"),
-        percent_half_up(F.col("_positive"), calls).alias("positive_sentiment_pct"),
-        percent_half_up(F.col("_negative"), calls).alias("negative_sentiment_pct"),
+        percent_half_up(F.col("positive_calls"), calls).alias("positive_sentiment_pct"),
+        percent_half_up(F.col("negative_calls"), calls).alias("negative_sentiment_pct"),
     )
 
 
 def daily_metrics(facts: DataFrame) -> DataFrame:
     """One row per calendar day of call_timestamp that has calls: calls, conversions,
     conversion rate, upsell total, mean sentiment confidence and label counts."""
-    grouped = facts.groupBy(F.to_date("call_timestamp").alias("metric_date")).agg(
+    return _day_metrics(_counted(facts, F.to_date("call_timestamp").alias("metric_date")))
+
+
+def _counted(facts: DataFrame, *key: Column) -> DataFrame:
+    """Counts and sums that add up over any division of the calls."""
+    return facts.groupBy(*key).agg(
         F.count(F.lit(1)).alias("total_calls"),
         F.count_if(F.col("is_conversion")).alias("total_conversions"),
         F.sum("upsell_amount").cast(MONEY_TOTAL).alias("total_upsell_amount"),
-        F.sum("sentiment_confidence").alias("_confidence_sum"),
-        F.count("sentiment_confidence").alias("_confidence_n"),
+        F.sum("sentiment_confidence").cast(MONEY_TOTAL).alias("confidence_sum"),
+        F.count("sentiment_confidence").alias("confidence_count"),
         F.count_if(_is("positive")).alias("positive_calls"),
         F.count_if(_is("negative")).alias("negative_calls"),
         F.count_if(_is("neutral")).alias("neutral_calls"),
     )
-    return grouped.select(
+
+
+def _day_metrics(counted: DataFrame) -> DataFrame:
+    """The daily summary's metrics from counted calls."""
+    return counted.select(
         "metric_date",
         "total_calls",
         "total_conversions",
         percent_half_up(F.col("total_conversions"), F.col("total_calls")).alias("conversion_rate"),
         "total_upsell_amount",
-        mean_half_up(F.col("_confidence_sum"), F.col("_confidence_n"), CONFIDENCE).alias(
+        mean_half_up(F.col("confidence_sum"), F.col("confidence_count"), CONFIDENCE).alias(
             "avg_sentiment_score"
         ),
         "positive_calls",
@@ -78,6 +84,17 @@ def daily_metrics(facts: DataFrame) -> DataFrame:
     )
 
 
+def call_counters(facts: DataFrame) -> DataFrame:
+    """Counts and sums per agent and day. Those of new calls can be added to those of earlier ones."""
+    return _counted(facts, F.col("agent_name"), F.to_date("call_timestamp").alias("metric_date"))
+
+
+def add_counters(counters: DataFrame, *key: str) -> DataFrame:
+    """Counters added up per ``key`` (agent_name, metric_date or both)."""
+    values = [c for c in CALL_COUNTERS.names if c not in ("agent_name", "metric_date")]
+    return counters.groupBy(*key).agg(*[F.sum(c).cast(CALL_COUNTERS[c].dataType).alias(c) for c in values])
+
+
 def conversion_metrics(facts: DataFrame) -> DataFrame:
     """One row over all scored calls: calls, conversions, rate, calls with an upsell,
     revenue and mean upsell amount. No rows gives 0 calls and nulls elsewhere."""
@@ -155,17 +172,34 @@ def merge_by_key(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
 def refreshed_agent_summary(facts: DataFrame, old_summary: DataFrame, run_ts: Column) -> DataFrame:
     """The agent summary after a refresh: agents with scored calls recomputed with
     last_updated = run_ts; agents without keep their old row."""
-    new = agent_performance(facts).withColumn("last_updated", run_ts)
+    return _updated_agents(agent_performance(facts), old_summary, run_ts)
+
+
+def _updated_agents(new: DataFrame, old_summary: DataFrame, run_ts: Column) -> DataFrame:
+    new = new.withColumn("last_updated", run_ts)
     return merge_by_key(conform(new, AGENT_SUMMARY), conform(old_summary, AGENT_SUMMARY), "agent_name")
 
 
 def refreshed_daily_summary(facts: DataFrame, old_summary: DataFrame, run_ts: Column) -> DataFrame:
     """The daily summary after a refresh: days with scored calls recomputed with
     created_at = run_ts; other days keep their old row."""
-    new = daily_metrics(facts).withColumn("created_at", run_ts)
+    return _updated_days(daily_metrics(facts), old_summary, run_ts)
+
+
+def _updated_days(new: DataFrame, old_summary: DataFrame, run_ts: Column) -> DataFrame:
+    new = new.withColumn("created_at", run_ts)
     return merge_by_key(conform(new, DAILY_SUMMARY), conform(old_summary, DAILY_SUMMARY), "metric_date")
 
 
+def summaries_of_counters(
+    counters: DataFrame, old_agents: DataFrame, old_days: DataFrame, run_ts: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Both refreshed summaries, made from counters instead of the facts behind them."""
+    agents = _performance(add_counters(counters, "agent_name"), "agent_name")
+    days = _day_metrics(add_counters(counters, "metric_date"))
+    return _updated_agents(agents, old_agents, run_ts), _updated_days(days, old_days, run_ts)
+
+
 def touched_days(facts: DataFrame, since: Column) -> DataFrame:
     """Distinct call dates of the facts created at or after ``since``."""
     return (

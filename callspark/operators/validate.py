@@ -1,14 +1,12 @@
 """Validation and cleaning of landed records.
 
 Both landing shapes become one frame of *landed records*: lineage (``source_file``,
-``line_no``, ``landed_at``), the four raw call fields as strings, the ``missing`` and
-``wrong_type`` flags and a lossless ``payload``. One narrow ``select`` then gives each
-record its first failing reason, in this order, or cleans it into the stored-call
-shape:
+``line_no``, ``landed_at``), the four raw call fields as strings, the ``unreadable``,
+``missing`` and ``wrong_type`` flags and a lossless ``payload``. One narrow ``select``
+then gives each record its first failing reason, in this order, or cleans it into the
+stored-call shape:
 
-    missing_field, wrong_type, blank_call_id, bad_timestamp, empty_transcript
-
-(``unreadable_json`` comes earlier still, for documents that do not decode.)
+    unreadable_json, missing_field, wrong_type, blank_call_id, bad_timestamp, empty_transcript
 """
 
 from __future__ import annotations
@@ -17,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callspark.functions.durations import duration_from_words, word_count
+from callspark.functions.once import computed_once
 from callspark.functions.text import clean_text, normalize_agent_name, strip_whitespace
 from callspark.functions.timestamps import parse_timestamp
 from callspark.schemas import CALL_FIELDS
-from callspark.sources.landing import DEFAULT_PREFIX, OK, UNREADABLE, decode_documents, listed_documents
+from callspark.sources.landing import DEFAULT_PREFIX, UNREADABLE, decode_documents, listed_documents
 
 MISSING_FIELD = "missing_field"
 WRONG_TYPE = "wrong_type"
@@ -30,11 +29,14 @@ EMPTY_TRANSCRIPT = "empty_transcript"
 AMOUNT_OVERFLOW = "amount_overflow"
 REJECT_REASONS = (UNREADABLE, MISSING_FIELD, WRONG_TYPE, BLANK_CALL_ID, BAD_TIMESTAMP, EMPTY_TRANSCRIPT)
 
+# How far a quarantined input came.
+BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+
 CALL_ID_MAX_CHARS = 50
 AGENT_NAME_MAX_CHARS = 100
 
 LANDED_COLUMNS = (
-    "source_file", "line_no", "landed_at", *CALL_FIELDS, "missing", "wrong_type", "payload",
+    "source_file", "line_no", "landed_at", *CALL_FIELDS, "unreadable", "missing", "wrong_type", "payload",
 )
 CLEAN_COLUMNS = (
     "call_id", "agent_name", "call_timestamp", "transcript_text",
@@ -64,6 +66,7 @@ def landed_from_records(records: DataFrame) -> DataFrame:
         F.col("line_no").cast("int").alias("line_no"),
         F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
         *CALL_FIELDS,
+        F.lit(False).alias("unreadable"),
         (~all_present()).alias("missing"),
         F.lit(False).alias("wrong_type"),
         payload.alias("payload"),
@@ -71,10 +74,10 @@ def landed_from_records(records: DataFrame) -> DataFrame:
 
 
 def landed_from_documents(decoded: DataFrame) -> DataFrame:
-    """Readable call documents (see :func:`decode_documents`) as landed records: the
-    key is the source file, the document is line 1, and it landed when modified. A
-    false-like non-string agent name reads as an empty name."""
-    return decoded.filter(F.col("status") == OK).select(
+    """Call documents (see :func:`decode_documents`) as landed records: the key is the
+    source file, the document is line 1, and it landed when modified. A false-like
+    non-string agent name reads as an empty name."""
+    return decoded.select(
         F.col("path").alias("source_file"),
         F.lit(1).alias("line_no"),
         F.col("modified_at").cast("timestamp_ntz").alias("landed_at"),
@@ -82,23 +85,13 @@ def landed_from_documents(decoded: DataFrame) -> DataFrame:
         F.when(F.col("agent_falsy"), F.lit("")).otherwise(F.col("agent_name")).alias("agent_name"),
         "timestamp",
         "transcript_text",
+        (F.col("status") == UNREADABLE).alias("unreadable"),
         "missing",
         "wrong_type",
         F.col("body").alias("payload"),
     )
 
 
-def unreadable_documents(decoded: DataFrame) -> DataFrame:
-    """Documents that do not decode, as quarantine input."""
-    return decoded.filter(F.col("status") == UNREADABLE).select(
-        F.col("path").alias("source_file"),
-        F.lit(1).alias("line_no"),
-        F.lit(None).cast("string").alias("call_id"),
-        F.lit(UNREADABLE).alias("reject_reason"),
-        F.col("body").alias("payload"),
-    )
-
-
 def landed_records(records: DataFrame | None, objects: DataFrame | None, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Landed records of both shapes together."""
     parts = []
@@ -115,21 +108,24 @@ def landed_records(records: DataFrame | None, objects: DataFrame | None, prefix:
 def classify(landed: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (null for clean rows) and the cleaned stored-call columns
     (null for rejected rows). Raw fields stay as ``raw_call_id`` and friends."""
-    staged = landed.select(
+    raw = landed.select(
         *[c for c in landed.columns if c not in CALL_FIELDS],
         *[F.col(c).alias(f"raw_{c}") for c in CALL_FIELDS],
-        strip_whitespace(F.col("call_id")).alias("_id"),
-        parse_timestamp(F.col("timestamp")).alias("_ts"),
-        clean_text(F.col("transcript_text")).alias("_text"),
     )
+    staged = computed_once(raw, {
+        "_id": strip_whitespace(F.col("raw_call_id")),
+        "_ts": parse_timestamp(F.col("raw_timestamp")),
+        "_text": clean_text(F.col("raw_transcript_text")),
+    })
     reason = (
-        F.when(F.col("missing"), F.lit(MISSING_FIELD))
+        F.when(F.col("unreadable"), F.lit(UNREADABLE))
+        .when(F.col("missing"), F.lit(MISSING_FIELD))
         .when(F.col("wrong_type"), F.lit(WRONG_TYPE))
         .when(F.col("_id") == "", F.lit(BLANK_CALL_ID))
         .when(F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP))
         .when(F.col("_text") == "", F.lit(EMPTY_TRANSCRIPT))
     )
-    staged = staged.withColumn("reject_reason", reason)
+    staged = computed_once(staged, {"reject_reason": reason})
     clean = F.col("reject_reason").isNull()
     text = F.col("_text")
     return staged.withColumns(
@@ -142,6 +138,7 @@ def classify(landed: DataFrame) -> DataFrame:
             "transcript_text": F.when(clean, text),
             "transcript_length": F.when(clean, F.length(text)),
             "call_duration_seconds": F.when(clean, duration_from_words(word_count(text))),
+            "payload": F.when(~clean, F.col("payload")),
         }
     ).drop("_id", "_ts", "_text")
 
@@ -160,13 +157,15 @@ def clean_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def rejected_rows(classified: DataFrame, stage: str = "silver") -> DataFrame:
-    """Rejected rows of a classified frame as quarantine rows."""
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """Rejected rows of a classified frame as quarantine rows. Their stage says how far
+    they came: 'bronze' if they could not be read, else 'silver'."""
+    stage = F.when(F.col("reject_reason") == UNREADABLE, F.lit(BRONZE)).otherwise(F.lit(SILVER))
     return classified.filter(F.col("reject_reason").isNotNull()).select(
         "source_file",
         "line_no",
         F.col("raw_call_id").alias("call_id"),
-        F.lit(stage).alias("stage"),
+        stage.alias("stage"),
         "reject_reason",
         "payload",
     )
@@ -174,14 +173,12 @@ def rejected_rows(classified: DataFrame, stage: str = "silver") -> DataFrame:
 
 def reject_report(records: DataFrame | None, objects: DataFrame | None, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Rejected inputs per source ('records' or 'files') and first failing reason."""
-    parts = []
-    if records is not None:
-        parts.append(classify(landed_from_records(records)).select(F.lit("records").alias("source"), "reject_reason"))
-    if objects is not None:
-        decoded = decode_documents(listed_documents(objects, prefix, None))
-        readable = classify(landed_from_documents(decoded)).select("reject_reason")
-        unreadable = unreadable_documents(decoded).select("reject_reason")
-        parts.append(readable.unionByName(unreadable).select(F.lit("files").alias("source"), "reject_reason"))
+    sources = {"records": (records, None), "files": (None, objects)}
+    parts = [
+        classify(landed_records(*inputs, prefix)).select(F.lit(source).alias("source"), "reject_reason")
+        for source, inputs in sources.items()
+        if any(df is not None for df in inputs)
+    ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

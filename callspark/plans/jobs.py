@@ -12,6 +12,7 @@ copied and ``tables_dir`` is never written), and return what they wrote, read ba
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from callspark.operators.conversations import conversation_transcripts, score_tr
 from callspark.operators.lookups import zoneless
 from callspark.plans import load
 from callspark.plans.status import load_status, run_counts
+from callspark.plans.status import quarantine_report as report_quarantine
 from callspark.plans.synth import synthesize_calls as synthesize_from_events
 from callspark.rules import DEFAULT_RULES, ScoringRules
 from callspark.schemas import AGENT_SUMMARY, CALL_FACTS, DAILY_SUMMARY, STORED_CALLS, conform
@@ -33,6 +35,8 @@ from callspark.sources import landing
 from callspark.sources.json_export import export_calls
 from callspark.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STORED_TABLES = {
     "stored_calls": STORED_CALLS,
     "call_facts": CALL_FACTS,
@@ -353,9 +357,14 @@ def json_scan(spark, tables_dir, prefix: str = landing.DEFAULT_PREFIX):
 
 
 def tolerant_batch_scan(spark, tables_dir, prefix: str = landing.DEFAULT_PREFIX, n: int | None = None):
-    """Readable documents of a batch with their lineage."""
+    """Readable documents of a batch with their lineage, written out once; the number of
+    unreadable ones skipped on the way is logged."""
     prepare(spark)
-    return landing.tolerant_batch_scan(table(spark, tables_dir, "call_files"), prefix, n).records
+    scan = landing.tolerant_batch_scan(table(spark, tables_dir, "call_files"), prefix, n)
+    folder = run_folder(spark, "tolerant_batch_scan")
+    scan.records.write.parquet(folder)
+    log.info("unreadable files skipped: %d", scan.skipped.get["skipped_files"])
+    return spark.read.schema(scan.records.schema).parquet(folder)
 
 
 def landing_stats(spark, tables_dir, bucket: str = landing.DEFAULT_BUCKET, prefix: str = landing.DEFAULT_PREFIX):
@@ -461,29 +470,42 @@ def rescore_normalized_quotes(spark, tables_dir, run_ts=None):
 
 
 def insert_if_absent(spark, tables_dir, run_ts=None):
-    """Append first arrivals of clean landed records not stored yet; returns them."""
+    """Append first arrivals of clean landed records not stored yet; returns them. The load
+    history counts them and the duplicates."""
     wh = warehouse(spark, tables_dir, "insert_if_absent")
-    clean = wh.stage(_clean_landed(spark, tables_dir), "clean")
-    appended = dedup.new_calls(clean, wh.read("stored_calls"), zoneless(run_ts or default_run_ts()))
-    return wh.read_segment("stored_calls", wh.append("stored_calls", appended))
+    result = load.store_records(wh, table(spark, tables_dir, "call_records"), run_ts or default_run_ts())
+    return wh.read_segment("stored_calls", result.first("stored"))
 
 
 def split_rejects(spark, tables_dir, run_ts=None):
-    """Store clean landed records and quarantine the rest; returns the quarantined rows."""
+    """Store clean landed records and quarantine the rest; returns the quarantined rows. The
+    load history counts both, and the duplicates."""
     wh = warehouse(spark, tables_dir, "split_rejects")
-    result = load.RunResult()
-    landed = validate.landed_from_records(table(spark, tables_dir, "call_records"))
-    load.ingest(wh, landed, zoneless(run_ts or default_run_ts()), result)
-    quarantined = wh.read_segment("quarantine", result.first("quarantine"))
-    return quarantined.drop("quarantined_at")
+    result = load.store_records(wh, table(spark, tables_dir, "call_records"), run_ts or default_run_ts())
+    return wh.read_segment("quarantine", result.first("quarantine")).drop("quarantined_at")
 
 
 def run_metrics(spark, tables_dir, run_ts=None):
     """What one full load over the JSON Lines records does, counted."""
     wh = warehouse(spark, tables_dir, "run_metrics")
-    records = table(spark, tables_dir, "call_records")
-    result = load.full_load(wh, records, None, run_ts or default_run_ts())
-    return run_counts(wh, records, result)
+    load.full_load(wh, table(spark, tables_dir, "call_records"), None, run_ts or default_run_ts())
+    return run_counts(wh.read("load_history"))
+
+
+def _loaded_by_day(spark, tables_dir, job: str) -> Warehouse:
+    wh = warehouse(spark, tables_dir, job)
+    load.load_days(wh, table(spark, tables_dir, "call_records"), table(spark, tables_dir, "call_files"))
+    return wh
+
+
+def load_history(spark, tables_dir):
+    """The counters of each load when the landing is loaded day by day."""
+    return _loaded_by_day(spark, tables_dir, "load_history").read("load_history")
+
+
+def quarantine_report(spark, tables_dir):
+    """What daily loads of the landing quarantined, per stage and reason."""
+    return report_quarantine(_loaded_by_day(spark, tables_dir, "quarantine_report").read("quarantine"))
 
 
 def load_status_report(spark, tables_dir):

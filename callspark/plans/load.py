@@ -7,15 +7,20 @@ by simply running again:
 2. append first arrivals whose call id is not stored yet;
 3. score every stored call with neither a fact row nor an overflow quarantine entry,
    append the facts and quarantine the overflows;
-4. recompute both summaries from all facts and replace them.
-
-Intermediate results that feed two writes are staged once in the warehouse's scratch
-folder, so no step recomputes the regex work of another.
+4. add the new facts to the counters per agent and day, and make both summaries of these;
+5. append what the run did to the load history.
+
+Steps 3 to 5 cost what was added since the last run, not what is stored. Pending calls,
+counters and history each remember up to which appended folder of the other tables they
+reach (see :mod:`callspark.sources.warehouse`), and read on from there. What they
+remember is committed with their rows, so a stopped run leaves nothing lost or counted
+twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -23,33 +28,41 @@ from pyspark.sql import functions as F
 
 from callspark.operators.dedup import new_calls
 from callspark.operators.enrich import fact_rows, overflow_rows, score_stored
-from callspark.operators.lookups import pending_keys, rows_of_keys, zoneless
+from callspark.operators.lookups import newest_first, pending_keys, rows_of_keys, zoneless
 from callspark.operators.summaries import (
+    add_counters,
+    call_counters,
     refresh_touched_days,
-    refreshed_agent_summary,
-    refreshed_daily_summary,
+    summaries_of_counters,
     touched_days,
 )
 from callspark.operators.validate import (
     AMOUNT_OVERFLOW,
+    GOLD,
+    REJECT_REASONS,
     classify,
     clean_rows,
     landed_records,
     rejected_rows,
-    unreadable_documents,
 )
 from callspark.rules import DEFAULT_RULES, ScoringRules
-from callspark.sources.landing import DEFAULT_PREFIX, decode_documents, listed_documents
+from callspark.sources.landing import DEFAULT_PREFIX
 from callspark.sources.warehouse import Warehouse
 
-SILVER = "silver"
-BRONZE = "bronze"
-GOLD = "gold"
+log = logging.getLogger(__name__)
+
+# The tables whose appended folders tell what a run stored, scored and quarantined.
+SOURCES = ("stored_calls", "call_facts", "quarantine")
+# Scoring runs after which the kept set of pending calls is written anew.
+ROUNDS_KEPT = 16
 
 
 @dataclass
 class RunResult:
-    """Folders written by one run (None where nothing was written)."""
+    """What one run did: the folders it wrote (None where nothing was written), and the
+    counts of the load history (see ``LOAD_HISTORY`` in :mod:`callspark.schemas`)."""
+
+    counts: dict[str, int] = field(default_factory=dict)
 
     quarantine: list[str] = field(default_factory=list)
     stored: list[str] = field(default_factory=list)
@@ -110,41 +123,59 @@ def quarantine_overflows(wh: Warehouse, overflow: DataFrame, run_ts: Column) ->
     return wh.append("quarantine", _quarantine_rows(rows, run_ts))
 
 
-def overflow_ids(wh: Warehouse) -> DataFrame | None:
-    """Call ids quarantined for an unstorable amount, which are never pending again;
-    None while nothing is quarantined."""
-    if not wh.has_table("quarantine"):
-        return None
-    return (
-        wh.read("quarantine")
-        .filter((F.col("stage") == GOLD) & (F.col("reject_reason") == AMOUNT_OVERFLOW))
-        .select("call_id")
-    )
+def _overflow_ids(quarantine: DataFrame) -> DataFrame:
+    """Calls quarantined for an unstorable amount, which are never pending again."""
+    return quarantine.filter((F.col("stage") == GOLD) & (F.col("reject_reason") == AMOUNT_OVERFLOW)).select("call_id")
 
 
-def ingest(wh: Warehouse, landed: DataFrame, run_ts: Column, result: RunResult) -> dict[str, int]:
-    """Steps 1 and 2 for a frame of landed records; returns the counts of landed,
-    rejected and clean rows, taken while the classified rows are staged."""
-    classified, counts = wh.stage_counted(
-        classify(landed), "classified",
-        rejected=F.col("reject_reason").isNotNull(), clean=F.col("reject_reason").isNull(),
-    )
-    if counts["rejected"]:
-        result.quarantine.append(quarantine_records(wh, rejected_rows(classified, SILVER), run_ts))
+def _positions(wh: Warehouse) -> tuple[int, ...]:
+    return tuple(wh.position(table) for table in SOURCES)
+
+
+def ingest(wh: Warehouse, landed: DataFrame, run_ts: Column, result: RunResult) -> None:
+    """Steps 1 and 2 for a frame of landed records, which are counted while they are staged."""
+    classified, counts = wh.stage_counted(classify(landed), "classified", clean=F.col("reject_reason").isNull(), **_by_reason())
+    ingest_classified(wh, classified, counts, run_ts, result)
+
+
+def _by_reason() -> dict[str, Column]:
+    return {f"rejected_{reason}": F.col("reject_reason") == reason for reason in REJECT_REASONS}
+
+
+def ingest_classified(wh: Warehouse, classified: DataFrame, counts: dict[str, int], run_ts: Column, result: RunResult) -> None:
+    """Steps 1 and 2 for classified records, given how many there are (``rows``), how many
+    are ``clean``, and how many were rejected for each reason."""
+    if counts["rows"] > counts["clean"]:
+        result.quarantine.append(quarantine_records(wh, rejected_rows(classified), run_ts))
     if counts["clean"]:
         stored_ids = wh.read("stored_calls").select("call_id")
         appended = new_calls(clean_rows(classified), stored_ids, run_ts)
         result.stored.append(wh.append("stored_calls", appended))
-    return counts
+    result.counts |= {"records_read" if name == "rows" else name: n for name, n in counts.items()}
+
+
+def pending(wh: Warehouse) -> DataFrame | None:
+    """Pending calls as kept by the last scoring run, with what was stored since and
+    without what was scored since; None if they aren't kept yet, or the facts were replaced."""
+    covered = wh.covered("pending_calls")
+    if not covered or any(map(wh.replaced_since, SOURCES, covered)):
+        return None
+    stored, facts, quarantined = map(wh.appended_since, SOURCES, covered)
+    done = facts.select("call_id").union(_overflow_ids(quarantined))
+    return wh.read("pending_calls").unionByName(stored).join(done, "call_id", "left_anti")
+
+
+def _all_pending(wh: Warehouse) -> DataFrame:
+    """Pending calls found among all stored calls, by their keys; only these are shuffled."""
+    stored = wh.read("stored_calls")
+    keys = pending_keys(stored, wh.read("call_facts"), _overflow_ids(wh.read("quarantine")))
+    return rows_of_keys(stored, wh.stage(keys, "pending"), "call_id")
 
 
 def score_pending(wh: Warehouse, run_ts: Column, result: RunResult, n: int | None = None,
                   rules: ScoringRules = DEFAULT_RULES) -> int:
     """Step 3: score pending calls (the newest ``n`` with a limit); returns how many
-    calls were pending in this round.
-
-    Pending calls are found from key columns only, staged and counted; their
-    transcripts are then picked out of the stored table by a semi-join.
+    calls were taken.
 
     An unbounded backlog is scored once and staged, so the fact append and the
     overflow quarantine read the scores instead of rescoring. A bounded round of at
@@ -152,61 +183,145 @@ def score_pending(wh: Warehouse, run_ts: Column, result: RunResult, n: int | Non
     overflows as it writes; the few calls are rescored only when an overflow has to
     be quarantined.
     """
-    stored, facts = wh.read("stored_calls"), wh.read("call_facts")
-    keys, found = wh.stage_counted(pending_keys(stored, facts, overflow_ids(wh), n), "pending")
-    pending = rows_of_keys(stored, keys, "call_id")
     overflow = {"overflow": F.col("amount_overflow")}
+    waiting = pending(wh)
+    covered = wh.covered("pending_calls")
+    many_since = waiting is None or wh.position("call_facts") - covered[1] > ROUNDS_KEPT
+    # The time is only added to the scores, so that Spark can use the scorers' generated code again.
+    untimed = F.lit(None).cast("timestamp_ntz")
+
+    def timed(scored: DataFrame) -> DataFrame:
+        return fact_rows(scored).withColumns({"created_at": run_ts, "updated_at": run_ts})
+
     if n is None:
-        scored, counts = wh.stage_counted(score_stored(pending, run_ts, rules), "scored", **overflow)
+        waiting = _all_pending(wh) if waiting is None else waiting
+        scored, counts = wh.stage_counted(score_stored(waiting, untimed, rules), "scored", **overflow)
         if counts["rows"] > counts["overflow"]:
-            result.facts.append(wh.append("call_facts", fact_rows(scored)))
+            result.facts.append(wh.append("call_facts", timed(scored)))
     else:
-        scored = score_stored(pending, run_ts, rules)
-        path, counts = wh.append_counted("call_facts", fact_rows, scored, **overflow)
+        if many_since:
+            positions = _positions(wh)
+            wh.replace("pending_calls", _all_pending(wh) if waiting is None else waiting, positions)
+            waiting = pending(wh)
+        scored = score_stored(waiting.orderBy(*newest_first()).limit(n), untimed, rules)
+        path, counts = wh.append_counted("call_facts", timed, scored, **overflow)
         result.facts.append(path)
     if counts["overflow"]:
         result.quarantine.append(quarantine_overflows(wh, overflow_rows(scored), run_ts))
+    if n is None and many_since:
+        wh.replace("pending_calls", wh.empty("pending_calls"), _positions(wh))
     return counts["rows"]
 
 
 def refresh_summaries(wh: Warehouse, run_ts: Column, result: RunResult) -> None:
-    """Step 4: both summaries recomputed from all facts, merged with the old rows, and
-    replaced."""
-    facts = wh.read("call_facts")
-    result.agent_summary = wh.replace(
-        "agent_summary", refreshed_agent_summary(facts, wh.read("agent_summary"), run_ts)
-    )
-    result.daily_summary = wh.replace(
-        "daily_summary", refreshed_daily_summary(facts, wh.read("daily_summary"), run_ts)
+    """Step 4: the new facts are added to the counters per agent and day; both summaries
+    are made of these, merged with the old rows, and replaced. All facts are read only if
+    there are no counters yet or the fact table was replaced."""
+    covered, position = wh.covered("call_counters"), wh.position("call_facts")
+    if not covered or wh.replaced_since("call_facts", covered[0]):
+        wh.replace("call_counters", call_counters(wh.read("call_facts")), (position,))
+    elif position > covered[0]:
+        new = call_counters(wh.appended_since("call_facts", covered[0]))
+        counters = add_counters(wh.read("call_counters").unionByName(new), "agent_name", "metric_date")
+        wh.replace("call_counters", counters, (position,))
+    agents, days = summaries_of_counters(
+        wh.read("call_counters"), wh.read("agent_summary"), wh.read("daily_summary"), run_ts
     )
+    result.agent_summary = wh.replace("agent_summary", agents)
+    result.daily_summary = wh.replace("daily_summary", days)
+
+
+def open_history(wh: Warehouse) -> None:
+    """Start the load history, if there is none, so that it counts what is appended from here on."""
+    if wh.covered("load_history") is None:
+        wh.append("load_history", wh.empty("load_history"), _positions(wh))
+
+
+def record_run(wh: Warehouse, run_ts: Column, result: RunResult, keep_staged: bool = False) -> None:
+    """Step 5: append the run's counts to the load history.
+
+    What was stored, scored and quarantined is counted from the folders appended since the
+    last entry. So a run that completes a stopped one also counts what that one did.
+    """
+    positions = _positions(wh)
+    stored, facts, quarantined = map(wh.appended_since, SOURCES, wh.covered("load_history"))
+    kinds = {"stored": stored, "scored": facts, "quarantined_amount_overflow": _overflow_ids(quarantined)}
+    one = None
+    for kind, rows in kinds.items():
+        marked = rows.select(F.lit(kind).alias("kind"))
+        one = marked if one is None else one.union(marked)
+    written = {row["kind"]: row["count"] for row in one.groupBy("kind").count().collect()}
+    schema = wh.schema("load_history")
+    result.counts = {name: 0 for name in schema.names[1:]} | result.counts | written
+    result.counts["duplicates"] = result.counts.pop("clean", result.counts["stored"]) - result.counts["stored"]
+    entry = wh.spark.range(1).select(run_ts.alias("run_ts"), *[F.lit(result.counts[c]).alias(c) for c in schema.names[1:]])
+    wh.append("load_history", entry, positions)
+    if not keep_staged:
+        wh.drop_staged()
+    log.info("run counts: %s", result.counts)
+
+
+def store_records(wh: Warehouse, records: DataFrame, run_ts: dt.datetime) -> RunResult:
+    """Only steps 1 and 2 for JSON Lines ``records``: quarantine the rejects, store the new calls."""
+    ts = zoneless(run_ts)
+    result = RunResult(rounds=1)
+    open_history(wh)
+    ingest(wh, landed_records(records, None), ts, result)
+    record_run(wh, ts, result)
+    return result
 
 
 def full_load(wh: Warehouse, records: DataFrame | None, objects: DataFrame | None, run_ts: dt.datetime,
               prefix: str = DEFAULT_PREFIX, rules: ScoringRules = DEFAULT_RULES) -> RunResult:
-    """Load landed calls end to end: JSON Lines ``records`` and/or document
-    ``objects``, with unreadable documents quarantined too. No batch or row limit."""
+    """Load landed calls end to end: JSON Lines ``records`` and/or document ``objects``,
+    with unreadable documents quarantined too. No batch or row limit."""
     ts = zoneless(run_ts)
-    result = RunResult()
-    if objects is not None:
-        decoded = decode_documents(listed_documents(objects, prefix, None))
-        unreadable = unreadable_documents(decoded).withColumn("stage", F.lit(BRONZE))
-        result.quarantine.append(quarantine_records(wh, unreadable, ts))
+    result = RunResult(rounds=1)
+    open_history(wh)
     ingest(wh, landed_records(records, objects, prefix), ts, result)
     score_pending(wh, ts, result, rules=rules)
     refresh_summaries(wh, ts, result)
-    result.rounds = 1
+    record_run(wh, ts, result)
     return result
 
 
+def load_days(wh: Warehouse, records: DataFrame | None, objects: DataFrame | None, prefix: str = DEFAULT_PREFIX,
+              rules: ScoringRules = DEFAULT_RULES) -> list[RunResult]:
+    """Catch up with a landing date by date, as daily loads would have: one load for each
+    date on which records or documents arrived, with the midnight that ends it as its time.
+
+    The landing is decoded and cleaned once for all loads, and the summaries, which only
+    show the last state, are refreshed after the last one.
+    """
+    classified = wh.stage(classify(landed_records(records, objects, prefix)).withColumn("day", F.to_date("landed_at")), "days")
+    counts = [F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reject_reason").isNull()).alias("clean")]
+    counts += [F.count_if(condition).alias(name) for name, condition in _by_reason().items()]
+    days = classified.groupBy("day").agg(*counts).orderBy("day").collect()  # one row for each date
+    open_history(wh)
+    results = []
+    for row in days:
+        day, counted = row["day"], row.asDict()
+        del counted["day"]
+        ts = zoneless(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+        results.append(RunResult(rounds=1))
+        ingest_classified(wh, classified.filter(F.col("day") == F.lit(day)).drop("day"), counted, ts, results[-1])
+        score_pending(wh, ts, results[-1], rules=rules)
+        if day == days[-1]["day"]:
+            refresh_summaries(wh, ts, results[-1])
+        record_run(wh, ts, results[-1], keep_staged=row is not days[-1])
+    return results
+
+
 def incremental_update(wh: Warehouse, run_ts: dt.datetime, n: int | None = None,
                        rules: ScoringRules = DEFAULT_RULES) -> RunResult:
     """Score pending stored calls (the newest ``n``, or all) and refresh the
     summaries, without reading the landing zone."""
     ts = zoneless(run_ts)
-    result = RunResult()
+    result = RunResult(rounds=1)
+    open_history(wh)
     score_pending(wh, ts, result, n, rules)
     refresh_summaries(wh, ts, result)
-    result.rounds = 1
+    record_run(wh, ts, result)
     return result
 
 
@@ -216,12 +331,14 @@ def drain_pending(wh: Warehouse, run_ts: dt.datetime, batch: int = 50,
     each, until a round finds nothing pending."""
     ts = zoneless(run_ts)
     result = RunResult()
-    while True:
+    open_history(wh)
+    taken = 1
+    while taken:
         result.rounds += 1
         taken = score_pending(wh, ts, result, batch, rules)
         refresh_summaries(wh, ts, result)
-        if taken == 0:
-            return result
+    record_run(wh, ts, result)
+    return result
 
 
 def rebuild_facts(wh: Warehouse, run_ts: dt.datetime, rules: ScoringRules = DEFAULT_RULES) -> RunResult:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from callspark.operators.reports import top_performers
 from callspark.operators.summaries import conversion_metrics, sentiment_distribution, silver_stats
-from callspark.operators.validate import BAD_TIMESTAMP, BLANK_CALL_ID, EMPTY_TRANSCRIPT, MISSING_FIELD
-from callspark.plans.load import RunResult
+from callspark.operators.validate import BAD_TIMESTAMP, BLANK_CALL_ID, EMPTY_TRANSCRIPT, GOLD, MISSING_FIELD, SILVER
 from callspark.sources.landing import landing_stats
-from callspark.sources.warehouse import Warehouse
 
 STATUS_TOP = 5
+# What records can be rejected for; documents can also be unreadable or hold values of wrong types.
+RECORD_REASONS = (MISSING_FIELD, BLANK_CALL_ID, BAD_TIMESTAMP, EMPTY_TRANSCRIPT)
 
 
 def _single_row(parts: dict[str, DataFrame]) -> DataFrame:
@@ -60,32 +60,21 @@ def load_status(objects: DataFrame, stored: DataFrame, facts: DataFrame, agent_s
     )
 
 
-def run_counts(wh: Warehouse, records: DataFrame, result: RunResult) -> DataFrame:
-    """One row per counter of a load over ``records``: read, rejected per reason,
-    duplicates, stored, scored and quarantined for an unstorable amount."""
-    quarantined = wh.empty("quarantine")
-    for path in result.quarantine:
-        quarantined = quarantined.unionByName(wh.read_segment("quarantine", path))
-    reasons = (MISSING_FIELD, BLANK_CALL_ID, BAD_TIMESTAMP, EMPTY_TRANSCRIPT)
-    rejects = quarantined.agg(
-        *[F.count_if(F.col("reject_reason") == r).alias(f"rejected_{r}") for r in reasons],
-        F.count_if(F.col("stage") == "gold").alias("quarantined_amount_overflow"),
-    )
-    read = records.agg(F.count(F.lit(1)).alias("records_read"))
-    stored = wh.read_segment("stored_calls", result.first("stored")).agg(F.count(F.lit(1)).alias("stored"))
-    scored = wh.read_segment("call_facts", result.first("facts")).agg(F.count(F.lit(1)).alias("scored"))
-    wide = _single_row(
-        {
-            "records_read": read,
-            **{f"rejected_{r}": rejects.select(f"rejected_{r}") for r in reasons},
-            "stored": stored,
-            "scored": scored,
-            "quarantined_amount_overflow": rejects.select("quarantined_amount_overflow"),
-        }
-    )
-    rejected = sum((F.col(f"rejected_{r}") for r in reasons), F.lit(0))
-    wide = wide.withColumn("duplicates", F.col("records_read") - rejected - F.col("stored"))
-    metrics = ["records_read", *[f"rejected_{r}" for r in reasons], "duplicates", "stored", "scored",
+def run_counts(history: DataFrame) -> DataFrame:
+    """One row per counter of a load of records, from its entry in the load history: read,
+    rejected per reason, duplicates, stored, scored and quarantined for an unstorable amount."""
+    metrics = ["records_read", *[f"rejected_{r}" for r in RECORD_REASONS], "duplicates", "stored", "scored",
                "quarantined_amount_overflow"]
-    casted = wide.select(*[F.col(m).cast("bigint").alias(m) for m in metrics])
-    return casted.unpivot([], metrics, "metric", "value")
+    return history.unpivot([], metrics, "metric", "value")
+
+
+def quarantine_report(quarantine: DataFrame) -> DataFrame:
+    """Quarantined inputs per layer that they failed to enter and reason, with the times of
+    the first and last load that quarantined any. Unreadable documents, like all rejected
+    records, failed to enter the stored calls."""
+    layer = F.when(F.col("stage") == GOLD, F.lit(GOLD)).otherwise(F.lit(SILVER))
+    return quarantine.groupBy(layer.alias("stage"), "reject_reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("quarantined_at").alias("first_quarantined_at"),
+        F.max("quarantined_at").alias("last_quarantined_at"),
+    )

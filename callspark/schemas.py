@@ -101,12 +101,30 @@ QUARANTINE = schema_of(
     "payload string, quarantined_at timestamp_ntz"
 )
 
+# Additive counters of the scored calls, from which both summaries are made.
+CALL_COUNTERS = schema_of(
+    "agent_name string, metric_date date, total_calls bigint, total_conversions bigint, "
+    "total_upsell_amount decimal(20,2), confidence_sum decimal(20,2), confidence_count bigint, "
+    "positive_calls bigint, negative_calls bigint, neutral_calls bigint"
+)
+
+# What each load or scoring run did.
+LOAD_HISTORY = schema_of(
+    "run_ts timestamp_ntz, records_read bigint, rejected_unreadable_json bigint, "
+    "rejected_missing_field bigint, rejected_wrong_type bigint, rejected_blank_call_id bigint, "
+    "rejected_bad_timestamp bigint, rejected_empty_transcript bigint, duplicates bigint, "
+    "stored bigint, scored bigint, quarantined_amount_overflow bigint"
+)
+
 TABLES = {
     "stored_calls": STORED_CALLS,
     "call_facts": CALL_FACTS,
     "agent_summary": AGENT_SUMMARY,
     "daily_summary": DAILY_SUMMARY,
     "quarantine": QUARANTINE,
+    "pending_calls": STORED_CALLS,
+    "call_counters": CALL_COUNTERS,
+    "load_history": LOAD_HISTORY,
 }
 
 # Keys of the stored tables.

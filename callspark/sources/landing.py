@@ -17,9 +17,10 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from callspark.functions.once import computed_once
 from callspark.schemas import CALL_FIELDS
 
 DEFAULT_PREFIX = "bronze/"
@@ -112,10 +113,10 @@ def decode_documents(files: DataFrame) -> DataFrame:
     parsed = files.withColumn("_doc", F.when(member.isNotNull(), listed))
     items = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
     fields = F.when(F.size(items) == 1, F.try_variant_get(items[0], "$", "map<string,variant>"))
-    parsed = parsed.withColumn("_fields", fields)
+    parsed = computed_once(parsed, {"_fields": fields})
     status = F.when(F.col("_fields").isNotNull(), F.lit(OK)).otherwise(F.lit(UNREADABLE))
     values = {name: F.col("_fields")[name] for name in CALL_FIELDS}
-    parsed = parsed.withColumns({f"_v_{name}": value for name, value in values.items()})
+    parsed = computed_once(parsed, {f"_v_{name}": value for name, value in values.items()})
     columns = {"status": status}
     for name in CALL_FIELDS:
         value = F.col(f"_v_{name}")
@@ -124,7 +125,7 @@ def decode_documents(files: DataFrame) -> DataFrame:
         columns[name] = F.when(is_string, F.variant_get(value, "$", "string"))
         columns[f"_present_{name}"] = F.coalesce(present, F.lit(False))
         columns[f"_bad_{name}"] = F.coalesce(present & ~is_string, F.lit(False))
-    decoded = parsed.withColumns(columns)
+    decoded = computed_once(parsed, columns)
     bad = F.array_compact(
         F.array(*[F.when(F.col(f"_bad_{name}"), F.lit(name)) for name in CALL_FIELDS])
     )
@@ -158,24 +159,26 @@ def json_scan(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 
 
 class BatchScan(NamedTuple):
-    """Readable documents of a batch, and the count of unreadable ones skipped."""
+    """Readable documents of a batch, and the observation that counts the unreadable ones
+    (``skipped_files``) while the records are read."""
 
     records: DataFrame
-    skipped: DataFrame
+    skipped: Observation
 
 
 def tolerant_batch_scan(objects: DataFrame, prefix: str = DEFAULT_PREFIX, n: int | None = None) -> BatchScan:
     """Read a batch of call documents (the first ``n`` keys, or all), skip unreadable
     ones, and tag each record with its lineage: ``source_file`` is the key and
     ``ingestion_timestamp`` copies the record's own raw timestamp string."""
-    decoded = decode_documents(listed_documents(objects, prefix, n))
+    skipped = Observation("skipped")
+    unreadable = F.count_if(F.col("status") == UNREADABLE).alias("skipped_files")
+    decoded = decode_documents(listed_documents(objects, prefix, n)).observe(skipped, unreadable)
     records = decoded.filter(F.col("status") == OK).select(
         F.col("path").alias("source_file"),
         *CALL_FIELDS,
         "bad_fields",
         F.col("timestamp").alias("ingestion_timestamp"),
     )
-    skipped = decoded.agg(F.count_if(F.col("status") == UNREADABLE).alias("skipped_files"))
     return BatchScan(records, skipped)
 
 

@@ -9,6 +9,10 @@ version (``base``) plus the committed appends (``delta``) numbered after it:
 * ``append`` adds a delta, so appends of concurrent-free runs never rewrite old data;
 * ``replace`` adds a base, which atomically supersedes everything before it.
 
+A table kept up to date from others (such as counters of the scored calls) also has to
+know which of their segments it already covers. That is part of its folder's name,
+``<seq>-<kind>-<position>...``, so the rows and what they cover are committed together.
+
 A table may start from an existing Parquet path (a *seed*), read in place, so the
 first load over a large existing table copies nothing. Reads always cast to the
 declared schema of :mod:`callspark.schemas`.
@@ -29,7 +33,7 @@ from callspark.schemas import TABLES, conform
 
 BASE = "base"
 DELTA = "delta"
-_SEGMENT = re.compile(r"^(\d{10})-(base|delta)$")
+_SEGMENT = re.compile(r"^(\d{10})-(base|delta)((?:-\d+)*)$")
 
 
 class Warehouse:
@@ -47,6 +51,8 @@ class Warehouse:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(self._conf)
         self._seed_schemas: dict[str, StructType] = {}
+        self._staged: list[str] = []
+        self._empty: dict[str, DataFrame] = {}
 
     # Listing -----------------------------------------------------------------
     def _path(self, *parts: str):
@@ -54,14 +60,11 @@ class Warehouse:
 
     def segments(self, table: str) -> list[tuple[int, str, str]]:
         """Committed (seq, kind, path) of ``table``, in order."""
-        folder = self._path(table)
-        if not self._fs.exists(folder):
-            return []
         found = []
-        for status in self._fs.listStatus(folder):
-            name = status.getPath().getName()
+        for status in self._fs.globStatus(self._path(table, "*", "_SUCCESS")) or []:
+            name = status.getPath().getParent().getName()
             match = _SEGMENT.match(name)
-            if match and status.isDirectory() and self._fs.exists(self._path(table, name, "_SUCCESS")):
+            if match:
                 found.append((int(match.group(1)), match.group(2), f"{self.root}/{table}/{name}"))
         return sorted(found)
 
@@ -84,12 +87,35 @@ class Warehouse:
         ]
         return max(seqs, default=0) + 1
 
+    def position(self, table: str) -> int:
+        """The number of the table's last committed segment (0 without one)."""
+        return max((seq for seq, _, _ in self.segments(table)), default=0)
+
+    def covered(self, table: str) -> list[int] | None:
+        """The positions that the table's last segment was written with; None without any."""
+        found = [path for _, _, path in self.segments(table)]
+        marks = _SEGMENT.match(found[-1].rsplit("/", 1)[1]).group(3) if found else ""
+        return [int(mark) for mark in marks.split("-")[1:]] or None
+
+    def appended_since(self, table: str, position: int) -> DataFrame:
+        """Rows appended after a position."""
+        newer = [path for seq, kind, path in self.segments(table) if seq > position and kind == DELTA]
+        if not newer:
+            return self.empty(table)
+        return conform(self.spark.read.schema(self.schema(table)).parquet(*newer), self.schema(table))
+
+    def replaced_since(self, table: str, position: int) -> bool:
+        """Whether the whole table was replaced after a position."""
+        return any(seq > position and kind == BASE for seq, kind, _ in self.segments(table))
+
     # Reading -----------------------------------------------------------------
     def schema(self, table: str) -> StructType:
         return self.schemas[table]
 
     def empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema(table))
+        if table not in self._empty:
+            self._empty[table] = self.spark.createDataFrame([], self.schema(table))
+        return self._empty[table]
 
     def read(self, table: str) -> DataFrame:
         """The table's committed rows, in its declared schema."""
@@ -132,25 +158,32 @@ class Warehouse:
         return conform(self.spark.read.schema(self.schema(table)).parquet(path), self.schema(table))
 
     # Writing -----------------------------------------------------------------
-    def _write(self, table: str, df: DataFrame, kind: str) -> str:
-        path = f"{self.root}/{table}/{self._next_seq(table):010d}-{kind}"
+    def _write(self, table: str, df: DataFrame, kind: str, covers: tuple[int, ...]) -> str:
+        name = "-".join([f"{self._next_seq(table):010d}", kind, *map(str, covers)])
+        path = f"{self.root}/{table}/{name}"
         conform(df, self.schema(table)).write.mode("errorifexists").parquet(path)
         return path
 
-    def append(self, table: str, df: DataFrame) -> str:
+    def append(self, table: str, df: DataFrame, covers: tuple[int, ...] = ()) -> str:
         """Append ``df`` as a new committed delta; returns its folder."""
-        return self._write(table, df, DELTA)
+        return self._write(table, df, DELTA, covers)
 
-    def replace(self, table: str, df: DataFrame) -> str:
+    def replace(self, table: str, df: DataFrame, covers: tuple[int, ...] = ()) -> str:
         """Replace the whole table with ``df``, atomically for readers."""
-        return self._write(table, df, BASE)
+        return self._write(table, df, BASE, covers)
 
     def stage(self, df: DataFrame, name: str = "stage") -> DataFrame:
         """Write ``df`` to a scratch folder of this warehouse and read it back, so later
         steps reuse the result instead of recomputing its lineage."""
         path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+        self._staged.append(path)
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_staged(self) -> None:
+        """Delete what this object has staged so far."""
+        while self._staged:
+            self._fs.delete(self._jvm.org.apache.hadoop.fs.Path(self._staged.pop()), True)
 
     def stage_counted(self, df: DataFrame, name: str, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
         """:meth:`stage` that also counts, while writing, the rows (``rows``) and the
@@ -173,4 +206,3 @@ class Warehouse:
     def has_table(self, table: str) -> bool:
         base, deltas = self._live(table)
         return base is not None or bool(deltas)
-

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callspark.operators import dedup, reports, summaries, validate
 from callspark.operators.lookups import zoneless
 from callspark.plans import load
+from callspark.plans.status import quarantine_report
 from callspark.schemas import LANDING_OBJECT
 from callspark.sources.warehouse import Warehouse
 
@@ -149,3 +150,111 @@ def test_drain_rounds(spark, small_tables, scratch):
     assert sorted(map(tuple, wh.read("call_facts").collect()), key=str) == sorted(
         map(tuple, once.read("call_facts").collect()), key=str
     )
+
+
+def _seeded(spark, tables, root):
+    names = ("stored_calls", "call_facts", "agent_summary", "daily_summary")
+    return Warehouse(spark, root, {n: f"{tables}/{n}.parquet" for n in names})
+
+
+def _totals(history):
+    columns = [c for c in history.columns if c != "run_ts"]
+    return history.agg(*[F.sum(c).alias(c) for c in columns]).first().asDict()
+
+
+def test_daily_loads_count_what_one_load_counts(spark, scratch, small_tables):
+    records = spark.read.parquet(f"{small_tables}/call_records.parquet")
+    objects = spark.read.parquet(f"{small_tables}/call_files.parquet")
+    days, once = (_seeded(spark, small_tables, f"{scratch}/{name}") for name in ("days", "once"))
+    # Three dates are enough to see that later loads go on from earlier ones.
+    first = records.agg(F.min(F.to_date("landed_at"))).first()[0]
+    kept = [r.day for r in records.select(F.to_date("landed_at").alias("day")).where(F.col("day") > first).distinct().orderBy("day").limit(3).collect()]
+    records, objects = records.where(F.to_date("landed_at").isin(kept)), objects.where(F.to_date("modified_at").isin(kept))
+    load.load_days(days, records, objects)
+    load.full_load(once, records, objects, RUN_TS)
+
+    history = days.read("load_history")
+    rows = history.collect()
+    assert [r.run_ts for r in sorted(rows)] == [dt.datetime.combine(d, dt.time()) + dt.timedelta(days=1) for d in kept]
+    for row in rows:
+        counts = row.asDict()
+        rejected = sum(n for name, n in counts.items() if name.startswith("rejected_"))
+        assert counts["records_read"] == rejected + counts["duplicates"] + counts["stored"]
+    assert _totals(history) == _totals(once.read("load_history"))
+    assert days.read("stored_calls").count() == once.read("stored_calls").count()
+    by_key = {"agent_summary": "last_updated", "daily_summary": "created_at"}
+    for table, stamp in by_key.items():
+        assert sorted(map(tuple, days.read(table).drop(stamp).collect())) == sorted(map(tuple, once.read(table).drop(stamp).collect()))
+
+    report = {(r.stage, r.reject_reason): r for r in quarantine_report(days.read("quarantine")).collect()}
+    totals = _totals(history)
+    for reason in validate.REJECT_REASONS:
+        found = report.get(("silver", reason))
+        assert (found.rows if found else 0) == totals[f"rejected_{reason}"]
+    before = sorted(map(tuple, report.values()))
+    load.full_load(days, records, objects, RUN_TS)
+    assert sorted(map(tuple, quarantine_report(days.read("quarantine")).collect())) == before
+
+
+def test_history_counts_what_a_stopped_load_did(spark, scratch, small_tables):
+    records = spark.read.parquet(f"{small_tables}/call_records.parquet")
+    wh = Warehouse(spark, scratch)
+    load.open_history(wh)
+    load.ingest(wh, validate.landed_from_records(records), zoneless(RUN_TS), load.RunResult())
+    stored = wh.read("stored_calls").count()
+    load.full_load(wh, records, None, RUN_TS)
+    entry = wh.read("load_history").first()
+    assert (entry.records_read, entry.stored) == (records.count(), stored)
+    assert entry.scored + entry.quarantined_amount_overflow == stored
+
+
+def test_small_load_reads_only_what_was_added(spark, scratch, small_tables):
+    """After the first run, scoring and summaries read the counters and the new folders."""
+    wh = _seeded(spark, small_tables, scratch)
+    load.incremental_update(wh, RUN_TS)
+    text = "Go ahead with the pro plan at $1,200.50"
+    new = [(f"NEW_{i}", "Bo Kim", RUN_TS, text, len(text), 4, RUN_TS, RUN_TS) for i in range(50)]
+    wh.append("stored_calls", spark.createDataFrame(new, wh.schema("stored_calls")))
+
+    waiting = load.pending(wh)
+    assert waiting.count() == 50
+    assert not [f for f in waiting.inputFiles() if small_tables in f]
+    facts = wh.position("call_facts")
+    result = load.RunResult()
+    assert load.score_pending(wh, zoneless(RUN_TS), result) == 50
+    added = summaries.call_counters(wh.appended_since("call_facts", facts))
+    assert not [f for f in added.inputFiles() if small_tables in f]
+    assert load.pending(wh).count() == 0
+
+    load.refresh_summaries(wh, zoneless(RUN_TS), result)
+    for table, metrics in (("agent_summary", summaries.agent_performance), ("daily_summary", summaries.daily_metrics)):
+        fresh = metrics(wh.read("call_facts"))
+        kept = set(map(tuple, wh.read(table).select(fresh.columns).collect()))
+        assert set(map(tuple, fresh.collect())) <= kept
+
+
+def test_stop_between_any_two_steps_loses_no_pending_call(spark, scratch, small_tables, monkeypatch):
+    """The run is stopped before each of its writes in turn, then completed."""
+    wh = _seeded(spark, small_tables, scratch)
+    expected = wh.read("stored_calls").join(wh.read("call_facts"), "call_id", "left_anti").count()
+    write, writes = Warehouse._write, []
+
+    def stopping(self, table, df, kind, covers):
+        if table not in writes:
+            writes.append(table)
+            raise InterruptedError(table)
+        return write(self, table, df, kind, covers)
+
+    monkeypatch.setattr(Warehouse, "_write", stopping)
+    before = wh.read("call_facts").count()
+    while True:
+        try:
+            load.incremental_update(wh, RUN_TS)
+            break
+        except InterruptedError:
+            continue
+    assert {"call_facts", "pending_calls", "call_counters", "agent_summary", "load_history"} <= set(writes)
+    history = _totals(wh.read("load_history"))
+    facts = wh.read("call_facts")
+    assert facts.count() == facts.select("call_id").distinct().count() == before + history["scored"]
+    assert history["scored"] + history["quarantined_amount_overflow"] == expected
