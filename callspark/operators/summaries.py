@@ -47,6 +47,25 @@ def _performance(counted: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def agent_trend(facts: DataFrame) -> DataFrame:
+    """Each agent's results per week (from Monday on), with the change from the agent's
+    latest earlier week that has calls; null in the first one. The window runs over one
+    row per agent and week, never over the calls."""
+    week = F.date_trunc("week", "call_timestamp").cast("date").alias("week_start")
+    weeks = _performance(_counted(facts, F.col("agent_name"), week), "agent_name", "week_start")
+    agent = Window.partitionBy("agent_name").orderBy("week_start")
+
+    def change(column: str, dtype: str) -> Column:
+        return (F.col(column) - F.lag(column).over(agent)).cast(dtype)
+
+    return weeks.select(
+        "agent_name", "week_start", "total_calls", "total_conversions", "conversion_rate", "total_upsell_amount",
+        "positive_sentiment_pct",
+        change("conversion_rate", "decimal(5,2)").alias("conversion_rate_change"),
+        change("total_upsell_amount", MONEY_TOTAL).alias("upsell_amount_change"),
+    )
+
+
 def daily_metrics(facts: DataFrame) -> DataFrame:
     """One row per calendar day of call_timestamp that has calls: calls, conversions,
     conversion rate, upsell total, mean sentiment confidence and label counts."""
@@ -316,3 +335,22 @@ SELECT metric_date, total_calls::BIGINT, total_conversions::BIGINT, conversion_r
        negative_calls::BIGINT, neutral_calls::BIGINT
 FROM daily_summary WHERE metric_date NOT IN (SELECT metric_date FROM fresh)
 """
+
+# Weekly results per agent, with changes from the week before.
+AGENT_TREND_SQL = """
+WITH weeks AS (
+    SELECT agent_name, CAST(date_trunc('week', call_timestamp) AS DATE) AS week_start,
+           count(*)::BIGINT AS total_calls,
+           (count(*) FILTER (WHERE is_conversion))::BIGINT AS total_conversions,
+           ((20000 * count(*) FILTER (WHERE is_conversion) + count(*)) // (2 * count(*))) AS rate,
+           sum(upsell_amount) AS total_upsell_amount,
+           ((20000 * count(*) FILTER (WHERE sentiment_score = 'positive') + count(*)) // (2 * count(*))) / 100.0
+               AS positive_sentiment_pct
+    FROM call_facts GROUP BY ALL
+)
+SELECT agent_name, week_start, total_calls, total_conversions, rate / 100.0 AS conversion_rate, total_upsell_amount,
+       positive_sentiment_pct,
+       (rate - lag(rate) OVER w) / 100.0 AS conversion_rate_change,
+       total_upsell_amount - lag(total_upsell_amount) OVER w AS upsell_amount_change
+FROM weeks WINDOW w AS (PARTITION BY agent_name ORDER BY week_start)
+"""

@@ -21,7 +21,7 @@ from callspark.functions import durations
 from callspark.functions.text import clean_text as clean_text_column
 from callspark.functions.text import normalize_agent_name as normalize_agent_name_column
 from callspark.functions.timestamps import parse_timestamp as parse_timestamp_column
-from callspark.operators import dedup, enrich, lookups, reports, summaries, validate
+from callspark.operators import constraints, dedup, differences, enrich, lookups, reports, summaries, validate
 from callspark.operators.conversations import conversation_transcripts, score_transcripts
 from callspark.operators.lookups import zoneless
 from callspark.plans import load
@@ -93,6 +93,28 @@ def daily_metrics(spark, tables_dir):
     return summaries.daily_metrics(table(spark, tables_dir, "call_facts"))
 
 
+def agent_trend(spark, tables_dir):
+    """Each agent's results week by week, with the change from the week before."""
+    return summaries.agent_trend(table(spark, tables_dir, "call_facts"))
+
+
+def stale_summaries(spark, tables_dir):
+    """Agents and days whose stored summary no longer matches the scored calls."""
+    names = ("call_facts", "agent_summary", "daily_summary")
+    return differences.stale_summaries(*[table(spark, tables_dir, name) for name in names])
+
+
+def rescore_impact(spark, tables_dir, rules: ScoringRules = DEFAULT_RULES):
+    """What rescoring all stored calls by the current rules would change, per agent."""
+    scored = enrich.score_stored(table(spark, tables_dir, "stored_calls"), zoneless(default_run_ts()), rules)
+    return differences.rescore_impact(table(spark, tables_dir, "call_facts"), enrich.fact_rows(scored))
+
+
+def check_tables(spark, tables_dir):
+    """Rows of the stored tables that break a declared rule, counted per rule."""
+    return constraints.check_tables({name: table(spark, tables_dir, name) for name in STORED_TABLES})
+
+
 def conversion_metrics(spark, tables_dir):
     """Overall conversion and upsell totals."""
     return summaries.conversion_metrics(table(spark, tables_dir, "call_facts"))

@@ -127,13 +127,24 @@ TABLES = {
     "load_history": LOAD_HISTORY,
 }
 
-# Keys of the stored tables.
+# What the stored tables' rows must keep to. Parquet files enforce none of it; see
+# callspark.operators.constraints.
 KEYS = {
-    "stored_calls": ("call_id",),
-    "call_facts": ("call_id",),
+    "stored_calls": "call_id",
+    "call_facts": "call_id",
+    "agent_summary": "agent_name",
+    "daily_summary": "metric_date",
+}
+REQUIRED = {
+    "stored_calls": ("call_id", "agent_name", "call_timestamp", "transcript_text"),
+    "call_facts": ("call_id", "agent_name", "call_timestamp"),
     "agent_summary": ("agent_name",),
     "daily_summary": ("metric_date",),
 }
+# In characters, in every table that has the column.
+MAX_LENGTHS = {"call_id": 50, "agent_name": 100, "conversion_phrase": 255, "upsell_product": 255, "sentiment_score": 20}
+# Child table, its column, parent table.
+REFERENCES = (("call_facts", "call_id", "stored_calls"),)
 
 
 def conform(df, schema: StructType):

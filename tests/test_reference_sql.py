@@ -12,6 +12,7 @@ CASES = [
     # (job, reference SQL, order is part of the result)
     (jobs.agent_performance, summaries.AGENT_PERFORMANCE_SQL, False),
     (jobs.daily_metrics, summaries.DAILY_METRICS_SQL, False),
+    (jobs.agent_trend, summaries.AGENT_TREND_SQL, False),
     (jobs.conversion_metrics, summaries.CONVERSION_METRICS_SQL, False),
     (jobs.sentiment_distribution, summaries.SENTIMENT_DISTRIBUTION_SQL, True),
     (jobs.silver_stats, summaries.SILVER_STATS_SQL, False),
