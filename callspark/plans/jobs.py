@@ -495,7 +495,7 @@ def insert_if_absent(spark, tables_dir, run_ts=None):
     """Append first arrivals of clean landed records not stored yet; returns them. The load
     history counts them and the duplicates."""
     wh = warehouse(spark, tables_dir, "insert_if_absent")
-    result = load.store_records(wh, table(spark, tables_dir, "call_records"), run_ts or default_run_ts())
+    result = load.store_landed(wh, validate.landed_from_records(table(spark, tables_dir, "call_records")), run_ts or default_run_ts())
     return wh.read_segment("stored_calls", result.first("stored"))
 
 
@@ -503,7 +503,7 @@ def split_rejects(spark, tables_dir, run_ts=None):
     """Store clean landed records and quarantine the rest; returns the quarantined rows. The
     load history counts both, and the duplicates."""
     wh = warehouse(spark, tables_dir, "split_rejects")
-    result = load.store_records(wh, table(spark, tables_dir, "call_records"), run_ts or default_run_ts())
+    result = load.store_landed(wh, validate.landed_from_records(table(spark, tables_dir, "call_records")), run_ts or default_run_ts())
     return wh.read_segment("quarantine", result.first("quarantine")).drop("quarantined_at")
 
 
@@ -545,3 +545,17 @@ def export_call_json(spark, tables_dir, output: str | None = None):
     """Write each stored call as a landing-shaped JSON document; returns them read back."""
     folder = output or run_folder(spark, "export_call_json")
     return export_calls(table(spark, tables_dir, "stored_calls"), folder)
+
+
+def restore_from_export(spark, tables_dir, run_ts=None):
+    """Export the stored calls as plain JSON Lines and load the files into an empty store;
+    returns the restored calls with the file that each came from."""
+    prepare(spark)
+    folder = run_folder(spark, "restore_from_export")
+    export_calls(table(spark, tables_dir, "stored_calls"), f"{folder}/export")
+    wh = Warehouse(spark, f"{folder}/store")
+    lines = landing.landed_lines(spark, f"{folder}/export")
+    load.store_landed(wh, lines, run_ts or default_run_ts())
+    # The first arrivals are the rows that the load has stored, here with their lineage.
+    restored = dedup.first_arrivals(validate.clean_rows(validate.classify(lines)))
+    return restored.select(*validate.CLEAN_COLUMNS, "source_file", "landed_at")

@@ -95,13 +95,14 @@ def _quarantine_rows(rows: DataFrame, run_ts: Column) -> DataFrame:
 
 
 def quarantine_records(wh: Warehouse, rows: DataFrame, run_ts: Column) -> str:
-    """Append rejected landed records not quarantined before. A record is identified
-    by (stage, source_file, line_no), so every copy of a repeated record is kept the
-    first time and none is added again by a rerun."""
+    """Append rejected landed records not quarantined before. A record is identified by its
+    stage, file and line number, or by its content if lines have no number. So every copy
+    of a repeated record is kept the first time and none is added again by a rerun."""
     fresh = rows
     if wh.has_table("quarantine"):
-        existing = wh.read("quarantine").select("stage", "source_file", "line_no").distinct()
-        fresh = rows.join(existing, ["stage", "source_file", "line_no"], "left_anti")
+        line = F.coalesce(F.col("line_no").cast("string"), F.sha2("payload", 256)).alias("_line")
+        existing = wh.read("quarantine").select("stage", "source_file", line).distinct()
+        fresh = rows.withColumn("_line", line).join(existing, ["stage", "source_file", "_line"], "left_anti")
     return wh.append("quarantine", _quarantine_rows(fresh, run_ts))
 
 
@@ -261,12 +262,12 @@ def record_run(wh: Warehouse, run_ts: Column, result: RunResult, keep_staged: bo
     log.info("run counts: %s", result.counts)
 
 
-def store_records(wh: Warehouse, records: DataFrame, run_ts: dt.datetime) -> RunResult:
-    """Only steps 1 and 2 for JSON Lines ``records``: quarantine the rejects, store the new calls."""
+def store_landed(wh: Warehouse, landed: DataFrame, run_ts: dt.datetime) -> RunResult:
+    """Only steps 1 and 2 for landed records: quarantine the rejects, store the new calls."""
     ts = zoneless(run_ts)
     result = RunResult(rounds=1)
     open_history(wh)
-    ingest(wh, landed_records(records, None), ts, result)
+    ingest(wh, landed, ts, result)
     record_run(wh, ts, result)
     return result
 

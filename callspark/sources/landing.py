@@ -15,13 +15,14 @@ mark make the parse fail instead of being silently ignored.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callspark.functions.once import computed_once
-from callspark.schemas import CALL_FIELDS
+from callspark.schemas import CALL_FIELDS, RAW_CALL
 
 DEFAULT_PREFIX = "bronze/"
 DEFAULT_BUCKET = "calls"
@@ -48,6 +49,26 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain JSON Lines files as landed records. Lines need only hold the four call fields:
+    ``source_file`` is the path of a line's file and ``landed_at`` that file's modification
+    time. Lines have no number; the line itself tells it from others (``payload``)."""
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("payload"),
+    )
+    found = computed_once(lines, {"_call": F.from_json("payload", RAW_CALL)})
+    fields = [F.col(f"_call.{name}").alias(name) for name in CALL_FIELDS]
+    missing = reduce(lambda a, b: a | b, [F.col(f"_call.{name}").isNull() for name in CALL_FIELDS])
+    unreadable = F.try_parse_json("payload").isNull()
+    return found.select(
+        "source_file", "line_no", "landed_at", *fields,
+        unreadable.alias("unreadable"), missing.alias("missing"), F.lit(False).alias("wrong_type"), "payload",
+    )
+
+
 def listed_documents(objects: DataFrame, prefix: str = DEFAULT_PREFIX, n: int | None = None) -> DataFrame:
     """Landing objects that are call documents under ``prefix`` (the first ``n`` keys
     in byte order, or all), bodies included."""
