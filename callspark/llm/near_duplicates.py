@@ -11,16 +11,19 @@ sketch: the least hash in each of many equal ranges. It sees most of a small set
 pairs below the similarity asked for get through. Candidates are confirmed on their whole sets.
 This joins most copies quickly. Then all texts that share an order's first values but are
 still apart are compared by their finer sketches, large regions in tiles, so that no link
-depends on how crowded its region is.
+depends on how crowded its region is. What may be similar there is confirmed in the same
+tiles, which write only links that join something: one for each text at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +50,9 @@ MARGIN = 3.5
 #: Links that one task confirms together.
 SLICE_LINKS = 20_000
 
+CELL = "cell long, side long, node long, component long, order int, fine binary, firsts array<long>"
+CELL_COLUMNS = [column.split()[0] for column in CELL.split(", ")]
+
 _RANGES = np.arange(N_RANGES, dtype=np.uint64) * np.uint64(2**64 // N_RANGES)
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, N_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -183,7 +189,7 @@ def _typical(values: np.ndarray) -> np.ndarray:
 
 
 def _remaining(nodes: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of nodes in different groups that share an order's first values and may be similar enough.
+    """The nodes that may be similar enough to one in another group that shares an order's first values.
 
     A region's rows are dealt out to tiles, and each pair of tiles is compared in a cell of
     its own. A group that fills tiles alone is only compared with the rest of its region.
@@ -191,7 +197,7 @@ def _remaining(nodes: DataFrame, groups: DataFrame, similarity: float) -> DataFr
     width = VALUE_BYTES // N_ORDERS
     firsts = [F.xxhash64(F.lit(order), F.substring("signature", order * width + 1, DEPTH * 2)) for order in range(N_ORDERS)]
     apart = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = apart.select("node", "component", F.explode(F.array(*firsts)).alias("region"))
+    placed = apart.select("node", "component", F.posexplode(F.array(*firsts)).alias("order", "region"))
     parts = placed.groupBy("region", "component").agg(F.count("*").alias("n"))
     regions = parts.groupBy("region").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
     alone = F.when(F.col("top.n") > TILE_ROWS, F.col("top.n")).otherwise(0)
@@ -205,35 +211,61 @@ def _remaining(nodes: DataFrame, groups: DataFrame, similarity: float) -> DataFr
     tile = F.when(crowd, F.col("tiles") + F.pmod(dealt, "crowd_tiles")).otherwise(F.pmod(dealt, "tiles"))
     last = F.col("tiles") - 1 + F.when(crowd, 0).otherwise(F.col("crowd_tiles"))
     tiled = placed.join(sizes, "region").select(
-        "node", "component", "region", tile.alias("tile"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")
+        "node", "component", "order", "region", tile.alias("tile"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")
     )
     cells = tiled.select(
         "node",
         "component",
+        "order",
         F.xxhash64("region", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"),
         F.signum(F.col("tile") - F.col("other")).cast("long").alias("side"),
     )
-    fine = nodes.select("node", F.substring("signature", VALUE_BYTES + 1, N_RANGES).alias("fine"))
+    fine = nodes.select("node", F.substring("signature", VALUE_BYTES + 1, N_RANGES).alias("fine"), F.array(*firsts).alias("firsts"))
     rows = cells.join(fine, "node").repartition("cell").sortWithinPartitions("cell")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         most = _most_differing(similarity)
-        kept = [np.empty(0, np.int64)] * 4 + [np.empty((0, N_RANGES), np.uint8)]
+        kept = None
         for batch in chain(batches, [None]):
             if batch is not None:
-                fine = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, N_RANGES)
-                new = [*(batch.column(i).to_numpy() for i in range(4)), fine]
-                kept = [np.concatenate(x) for x in zip(kept, new)]
+                kept = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
+            if not kept:
+                continue
             # The last cell may go on in the next batch.
-            whole = np.searchsorted(kept[0], kept[0][-1]) if batch is not None and len(kept[0]) else len(kept[0])
-            cell, side, node, component, fine = (x[:whole] for x in kept)
-            kept = [x[whole:] for x in kept]
+            cell = kept["cell"].to_numpy()
+            whole = int(np.searchsorted(cell, cell[-1])) if batch is not None else len(cell)
+            table, kept = kept.slice(0, whole), kept.slice(whole)
             if whole:
-                left, right = _near_in_cells(cell, side, component, fine, similarity, most)
-                a, b = node[left], node[right]
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+                near = np.unique(np.concatenate(_Cells.of(table).near(similarity, most)))
+                yield from table.take(pa.array(near)).combine_chunks().to_batches()
+
+    return rows.select(*CELL_COLUMNS).mapInArrow(compare, CELL)
+
+
+class _Cells(NamedTuple):
+    """Rows of whole cells, in order."""
+
+    cell: np.ndarray
+    side: np.ndarray
+    component: np.ndarray
+    order: np.ndarray
+    fine: np.ndarray
+    firsts: np.ndarray
 
-    return rows.select("cell", "side", "node", "component", "fine").mapInArrow(compare, "a long, b long").distinct()
+    @classmethod
+    def of(cls, table: pa.Table) -> _Cells:
+        columns = [table[name].to_numpy() for name in ("cell", "side", "component", "order")]
+        fine = np.frombuffer(b"".join(table["fine"].to_pylist()), np.uint8).reshape(-1, N_RANGES)
+        return cls(*columns, fine, table["firsts"].combine_chunks().flatten().to_numpy().reshape(-1, N_ORDERS))
+
+    def near(self, similarity: float, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that may be similar enough, each only in the first order that brings it together."""
+        left, right = _near_in_cells(self.cell, self.side, self.component, self.fine, similarity, most)
+        first = np.empty(len(left), bool)
+        for s in range(0, len(left), 50_000):
+            a, b = left[s : s + 50_000], right[s : s + 50_000]
+            first[s : s + 50_000] = (self.firsts[a] == self.firsts[b]).argmax(1) == self.order[a]
+        return left[first], right[first]
 
 
 def _most_differing(similarity: float) -> np.ndarray:
@@ -285,6 +317,55 @@ def _near_in_cells(
     return left[near], right[near]
 
 
+class _Groups:
+    """Joins the ends of pairs whose whole sets are similar enough, and notes the links that it took."""
+
+    def __init__(self, sets: Sequence[np.ndarray], percent: int) -> None:
+        self.sets, self.percent = sets, percent
+        self.root = list(range(len(sets)))
+        self.links: list[tuple[int, int]] = []
+
+    def find(self, x: int) -> int:
+        root = self.root
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    def join(self, a: int, b: int) -> None:
+        """Compare two sets, unless they are in one group already."""
+        if self.find(a) == self.find(b):
+            return
+        one, other = self.sets[a], self.sets[b]
+        if 100 * min(len(one), len(other)) >= self.percent * max(len(one), len(other)):
+            both = len(np.intersect1d(one, other, assume_unique=True))
+            if 100 * both >= self.percent * (len(one) + len(other) - both):
+                self.links.append((a, b))
+                self.root[self.find(a)] = self.find(b)
+
+
+def _texts(docs: DataFrame, sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text of each of the nodes: columns node and text."""
+    rows = sketches.where("node is not null").groupBy("node").agg(F.min("row").alias("row")).join(nodes, "node", "left_semi")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(rows.select("row"), "row", "left_semi")
+    return texts.dropDuplicates(["row"]).join(rows, "row").select("node", "text")
+
+
+def _confirmed_in_cells(docs: DataFrame, sketches: DataFrame, near: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Links between the nodes of each cell that are similar enough, short of those that join nothing new."""
+    rows = near.join(_texts(docs, sketches, near.select("node").distinct()), "node")
+
+    def confirm(table: pa.Table) -> pa.Table:
+        table = table.take(pc.sort_indices(table, [("side", "ascending"), ("node", "ascending")]))
+        groups = _Groups(list(shingle_sets(table["text"].combine_chunks(), n_words)), percent)
+        for a, b in zip(*(x.tolist() for x in _Cells.of(table).near(percent / 100, _most_differing(percent / 100)))):
+            groups.join(a, b)
+        node = table["node"].to_numpy()
+        ends = node[np.array(groups.links, int).reshape(-1, 2)]
+        return pa.table({"a": ends.max(1), "b": ends.min(1)})
+
+    return rows.select(*CELL_COLUMNS, "text").groupBy("cell").applyInArrow(confirm, "a long, b long")
+
+
 def _confirmed(docs: DataFrame, sketches: DataFrame, links: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The links whose whole sets are similar enough, short of those that join nothing new.
 
@@ -294,35 +375,19 @@ def _confirmed(docs: DataFrame, sketches: DataFrame, links: DataFrame, n_words:
     groups = connected_components(links)
     placed = links.join(groups.withColumnRenamed("id", "a"), "a")
     sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / SLICE_LINKS).alias("slices"))
-    slices = F.pmod(F.xxhash64("a"), "slices").alias("slice")
+    slices = F.pmod(F.xxhash64("a", "b"), "slices").alias("slice")
     placed = stored(placed.join(sizes, "component").select("a", "b", "component", slices), "slices")
     ends = placed.select("component", "slice", F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = sketches.where("node is not null").groupBy("node").agg(F.min("row").alias("row"))
-    wanted = ends.join(rows, "node")
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(wanted.select("row").distinct(), "row", "left_semi")
-    texts = texts.dropDuplicates(["row"]).join(wanted, "row").select("component", "slice", "node", "text")
+    texts = ends.join(_texts(docs, sketches, ends.select("node").distinct()), "node").select("component", "slice", "node", "text")
     texts = texts.toDF("group", "part", "node", "text")
 
     def confirm(links: pa.Table, texts: pa.Table) -> pa.Table:
-        column = texts["text"].combine_chunks()
-        sets = dict(zip(texts["node"].to_pylist(), shingle_sets(column, n_words)))
-        root: dict[int, int] = {}
-
-        def find(x: int) -> int:
-            while (up := root.get(x, x)) != x:
-                root[x] = x = root.get(up, up)
-            return x
-
-        found = []
+        place = {node: i for i, node in enumerate(texts["node"].to_pylist())}
+        groups = _Groups(list(shingle_sets(texts["text"].combine_chunks(), n_words)), percent)
         for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
-            if find(a) != find(b):
-                one, other = sets[a], sets[b]
-                if 100 * min(len(one), len(other)) >= percent * max(len(one), len(other)):
-                    both = len(np.intersect1d(one, other, assume_unique=True))
-                    if 100 * both >= percent * (len(one) + len(other) - both):
-                        found.append((a, b))
-                        root[find(a)] = find(b)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+            groups.join(place[a], place[b])
+        ends = texts["node"].to_numpy()[np.array(groups.links, int).reshape(-1, 2)]
+        return pa.table({"a": ends.max(1), "b": ends.min(1)})
 
     return placed.groupBy("component", "slice").cogroup(texts.groupBy("group", "part")).applyInArrow(confirm, "a long, b long")
 
@@ -343,7 +408,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     links = stored(_confirmed(docs, sketches, links, n_words, percent), "links")
     groups = connected_components(links).withColumnRenamed("id", "node")
     rest = stored(_remaining(nodes, groups, percent / 100), "candidates")
-    linked = connected_components(links.union(_confirmed(docs, sketches, rest, n_words, percent)))
+    linked = connected_components(links.union(_confirmed_in_cells(docs, sketches, rest, n_words, percent)))
     placed = sketches.join(linked.withColumnRenamed("id", "node"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
     )
