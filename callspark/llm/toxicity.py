@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callspark.llm.components import stored
 from callspark.llm.labelled import labelled_sample
 from callspark.llm.words import NOT_LETTERS, Words, hashed_words, mix
 
@@ -106,11 +107,14 @@ def fit_toxicity(
     swap_penalty: float = SWAP_PENALTY,
 ) -> Weights | None:
     """Fit on a bounded sample of labelled documents; None if it lacks one of the labels."""
-    sample = labelled_sample(docs, labels, "toxic", max_rows)
+    sample = stored(labelled_sample(docs, labels, "toxic", max_rows), "sample")
     candidates = _candidates(sample)
     if not len(candidates):
         return None
-    empty = Weights.of(candidates, np.zeros(len(candidates)), 0.0)
+    features = _marking(sample, Weights.of(candidates, np.zeros(len(candidates)), 0.0))
+    if not len(features):
+        return None
+    empty = Weights.of(features, np.zeros(len(features)), 0.0)
     swap = _swapper(identity_terms)
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +154,34 @@ def _candidates(sample: DataFrame) -> np.ndarray:
     return found.toPandas()["feature"].to_numpy(np.int64).view(np.uint64)
 
 
+def _marking(sample: DataFrame, candidates: Weights) -> np.ndarray:
+    """The features that mark toxic texts best, by how many texts of either kind hold them; none if a kind is missing."""
+    size = len(candidates.features)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, size + 1), np.int64)  # the last column counts texts
+        for batch in batches:
+            label = batch.column(1).to_numpy().astype(int)
+            held[:, size] += np.bincount(label, minlength=2)
+            for w in _chunks(batch.column(0)):
+                rows, at = candidates.present(w)
+                toxic = label[w.first + rows] == 1
+                held[1, :size] += np.bincount(at[toxic], minlength=size)
+                held[0, :size] += np.bincount(at[~toxic], minlength=size)
+        columns = [np.arange(size + 1), *held]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["feature", "clean", "toxic"])
+
+    counted = sample.select("text", "label").mapInArrow(count, "feature long, clean long, toxic long").groupBy("feature")
+    found = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).orderBy("feature").toPandas()
+    *in_clean, clean = found["clean"].tolist() or [0]
+    *in_toxic, toxic = found["toxic"].tolist() or [0]
+    if not clean or not toxic:
+        return np.empty(0, np.uint64)
+    in_clean, in_toxic = np.array(in_clean), np.array(in_toxic)
+    contrast = np.log((in_toxic + 0.5) / (toxic + 1)) - np.log((in_clean + 0.5) / (clean + 1))
+    return candidates.features[np.argsort(-contrast * np.sqrt(in_toxic + in_clean), kind="stable")[:MAX_FEATURES]]
+
+
 def _held(model: Weights, texts: pa.Array) -> pa.Array:
     """For each text the positions of the model's features that it holds."""
     counts, held = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
@@ -176,7 +208,7 @@ def _swapper(identity_terms: Sequence[Sequence[str]]) -> Callable[[str], str | N
 
 
 def _fit(features: np.ndarray, rows: pa.Table, swap_penalty: float) -> Weights | None:
-    """Logistic regression by gradient steps on the features that mark toxic texts best.
+    """Logistic regression by gradient steps.
 
     No weight is negative: however much else a long text holds, it doesn't outweigh abuse.
     """
@@ -185,35 +217,23 @@ def _fit(features: np.ndarray, rows: pa.Table, swap_penalty: float) -> Weights |
     if not 0 < toxic < n:
         return None
     mentions = np.flatnonzero(rows["mentions"].to_numpy())
-    row, at = _pairs(rows["held"])
-    in_toxic = np.bincount(at, label[row], len(features))
-    in_clean = np.bincount(at, minlength=len(features)) - in_toxic
-    contrast = np.log((in_toxic + 0.5) / (toxic + 1)) - np.log((in_clean + 0.5) / (n - toxic + 1))
-    kept = np.argsort(-contrast * np.sqrt(in_toxic + in_clean), kind="stable")[:MAX_FEATURES]
-    number = np.full(len(features), -1)
-    number[kept] = np.arange(len(kept))
-
-    def select(row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        some = number[at] >= 0
-        return row[some], number[at[some]]
-
-    own, swapped = select(row, at), select(*_pairs(rows["swapped"]))
+    own, swapped = _pairs(rows["held"]), _pairs(rows["swapped"])
     importance = np.where(label > 0, TOXIC_WEIGHT, 1.0) / n
-    weights, bias = np.zeros(len(kept)), 0.0
-    first, second = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
+    weights, bias = np.zeros(len(features)), 0.0
+    first, second = np.zeros((2, len(features) + 1))
     for step in range(1, 301):  # Adam
         score = bias + np.bincount(own[0], weights[own[1]], n)
         error = (_sigmoid(score) - label) * importance
-        slope = np.append(np.bincount(own[1], error[own[0]], len(kept)) + 1e-5 * weights, error.sum())
+        slope = np.append(np.bincount(own[1], error[own[0]], len(features)) + 1e-5 * weights, error.sum())
         if len(mentions):
             change = np.zeros(n)
             change[mentions] = (score - bias - np.bincount(swapped[0], weights[swapped[1]], n))[mentions]
             change *= 2 * swap_penalty / len(mentions)
-            slope[:-1] += np.bincount(own[1], change[own[0]], len(kept)) - np.bincount(swapped[1], change[swapped[0]], len(kept))
+            slope[:-1] += np.bincount(own[1], change[own[0]], len(features)) - np.bincount(swapped[1], change[swapped[0]], len(features))
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
         weights, bias = np.maximum(weights - move[:-1], 0), bias - move[-1]
-    return Weights.of(features[kept], weights, float(bias))
+    return Weights.of(features, weights, float(bias))
 
 
 def _pairs(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
