@@ -15,6 +15,7 @@ The vocabulary is sent to the executors; it does not grow with the data.
 from __future__ import annotations
 
 import codecs
+import hashlib
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -29,8 +30,9 @@ from pyspark.sql import functions as F
 SPACE = " "  # in the model's pieces it is written ▁
 NEVER = float("-inf")
 
-#: Words and pairs of pieces remembered by a Python worker before it starts afresh.
-CACHE_ENTRIES = 400_000
+#: Words and pairs of pieces remembered by a Python worker before it starts afresh. Words are
+#: kept for up to twice as many.
+CACHE_ENTRIES = 250_000
 CACHED_LENGTH = 48
 
 
@@ -41,6 +43,7 @@ class Vocabulary(NamedTuple):
     first_byte: int
     end_id: int
     surfaces: list[bytes]  # by id
+    digest: str  # of the model, to tell it from others
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
@@ -55,7 +58,8 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     surfaces = [b"" if i in special else model.id_to_piece(i).replace("▁", SPACE).encode() for i in ids]
     for value, i in enumerate(byte_ids):
         surfaces[i] = bytes([value])
-    return Vocabulary(pieces, byte_ids[0], model.eos_id(), surfaces)
+    digest = hashlib.sha256(model.serialized_model_proto()).hexdigest()
+    return Vocabulary(pieces, byte_ids[0], model.eos_id(), surfaces, digest)
 
 
 class Encoder:
@@ -77,9 +81,18 @@ class Encoder:
                     grown = symbols.get(half, [(half, NEVER)])
                     symbols[piece] = [*grown[:-1], (half, score), (piece, NEVER)]
         self.automaton.make_automaton()
+        # The longest piece in whatever the automaton can match at a position, and the next
+        # shorter piece that begins like a piece.
+        whole = set(self.automaton.keys())
+        self.longest: dict[str, str] = {}
+        for start in sorted({piece[:end] for piece in whole for end in range(1, len(piece) + 1)}, key=len):
+            self.longest[start] = start if start in whole else self.longest.get(start[:-1], start)
+        self.shorter = {piece: self.longest[piece[:-1]] for piece in whole}
+        self.reach = max(map(len, self.longest), default=1)
         self.words = re.compile(self.word_pattern())
         self.ids = {piece: np.int32(i).tobytes() for piece, (i, _) in self.pieces.items()}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # of these, words still in use are taken over
         self.fits: dict[tuple[str, str], bool] = {}
 
     def word_pattern(self) -> str:
@@ -132,37 +145,30 @@ class Encoder:
                 j += 1
 
     def split(self, text: str) -> list[str]:
-        """The pieces of a text, by backtracking over the longest matches."""
-        starting: dict[int, list[str]] = {}  # at a position, shortest first
-        for end, piece in self.automaton.iter(text):
-            at = end + 1 - len(piece)
-            if at in starting:
-                starting[at].append(piece)
-            else:
-                starting[at] = [text[at], piece]
+        """The pieces of a text, by backtracking from the longest match at each position."""
         failed = bytearray(len(text) // 8 + 1)
-        fits, size = self.fits, len(text)
+        fits, shorter, matched, size = self.fits, self.shorter, self.automaton.longest_prefix, len(text)
         taken, before, at = [], "", 0
-        left: list[list[str]] = []  # the shorter pieces not yet tried at each taken one
         while at < size:
-            options = starting.get(at) or [text[at]]
+            ahead = text[at : at + self.reach]
+            piece = self.longest.get(ahead[: matched(ahead)], text[at])
             while True:
-                while options:
-                    piece = options.pop()
+                while piece:
                     end = at + len(piece)
-                    if failed[end >> 3] >> (end & 7) & 1:
-                        continue
-                    if not before or (fits[before, piece] if (before, piece) in fits else self.compatible(before, piece)):
+                    if not failed[end >> 3] >> (end & 7) & 1 and (
+                        not before or (fits[before, piece] if (before, piece) in fits else self.compatible(before, piece))
+                    ):
                         break
+                    piece = shorter.get(piece, "")
                 else:
                     failed[at >> 3] |= 1 << (at & 7)
-                    at -= len(taken.pop())
+                    last = taken.pop()
+                    at -= len(last)
                     before = taken[-1] if taken else ""
-                    options = left.pop()
+                    piece = shorter.get(last, "")
                     continue
                 break
             taken.append(piece)
-            left.append(options)
             before, at = piece, end
         return taken
 
@@ -173,10 +179,10 @@ class Encoder:
     def word(self, text: str) -> bytes:
         """The ids of a word as 32-bit integers."""
         ids = self.ids
-        packed = b"".join([ids[piece] if piece in ids else self.bytes_of(piece) for piece in self.split(text)])
+        packed = self.older.get(text) or b"".join([ids[piece] if piece in ids else self.bytes_of(piece) for piece in self.split(text)])
         if len(text) <= CACHED_LENGTH:
             if len(self.known) >= CACHE_ENTRIES:
-                self.known.clear()
+                self.older, self.known = self.known, {}
             self.known[text] = packed
         return packed
 
@@ -188,7 +194,7 @@ class Encoder:
         return b"".join([known(w) or word(w) for w in self.words.findall(SPACE + text.replace("▁", SPACE))])
 
 
-_encoders: dict[int, Encoder] = {}
+_encoders: dict[str, Encoder] = {}
 
 
 def encoder(spark, model_file: str) -> Callable[[Column], Column]:
@@ -197,7 +203,7 @@ def encoder(spark, model_file: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        key = id(shared.value)
+        key = shared.value.digest
         if key not in _encoders:
             _encoders[key] = Encoder(shared.value)
         one = _encoders[key]
