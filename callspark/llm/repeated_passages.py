@@ -5,8 +5,8 @@ shortest runs with the smallest hash), so a text is cut where its windows' ancho
 and only stretches with the same anchor can share windows. Equal stretches are counted
 first. Where different ones meet under an anchor, they become the text of a full-text
 index, and each of them that occurs once is searched backwards for what it has in common
-with the others. A crowded anchor is dealt out to several indexes, each of which sees all
-of its searches.
+with the others. A crowded anchor is dealt out to several indexes, and its searches to
+several tasks for each.
 """
 
 from __future__ import annotations
@@ -28,10 +28,14 @@ _PLACE = np.uint64((1 << 28) - 1)
 
 
 def _stretches(w: Words, length: int) -> tuple[np.ndarray, ...]:
-    """Row, first window in the row, number of windows, anchor and content of each stretch."""
+    """Row, first window in the row, number of windows, times, anchor and content of each stretch.
+
+    Where a text repeats a phrase over and over, equal stretches follow each other. They
+    are given once, with the number of times.
+    """
     n = len(w.hashes) - length + 1
     if n <= 0:
-        return (np.empty(0, np.int64),) * 5
+        return (np.empty(0, np.int64),) * 6
     short = max(1, length // 4)
     grams = runs(w.hashes, short)
     least = grams & ~_PLACE | (_PLACE - np.arange(len(grams), dtype=np.uint64))  # of equals, the last
@@ -48,8 +52,13 @@ def _stretches(w: Words, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     counts = np.diff(np.concatenate([np.cumsum(whole)[first] - 1, [whole.sum()]]))
     content = span_hashes(w.hashes, first, first + counts + length - 1)
-    row = row[first]
-    return row + w.first, first - w.bounds[row], counts, grams[place[first]].view(np.int64), content.view(np.int64)
+    row, anchor = row[first], grams[place[first]]
+    again = np.zeros(len(first), bool)
+    again[1:] = (content[1:] == content[:-1]) & (row[1:] == row[:-1]) & (first[1:] == first[:-1] + counts[:-1])
+    once = np.flatnonzero(~again)
+    times = np.diff(once, append=len(first))
+    row, first = row[once], first[once]
+    return row + w.first, first - w.bounds[row], counts[once], times, anchor[once].view(np.int64), content[once].view(np.int64)
 
 
 def _common_windows(table: pa.Table, length: int) -> pa.Table:
@@ -57,6 +66,8 @@ def _common_windows(table: pa.Table, length: int) -> pa.Table:
     content, first = np.unique(table["content"].to_numpy(), return_index=True)
     table = table.take(pa.array(first)).combine_chunks()
     inside, asks = (table[c].to_numpy().astype(bool) for c in ("inside", "asks"))
+    if not inside.any() or not asks.any():
+        return pa.table({"content": pa.array([], pa.int64()), "windows": pa.array([], pa.binary())})
     words = [np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()]
     sizes = np.array([len(x) for x in words])
     symbols = np.unique(np.concatenate(words), return_inverse=True)[1] + 1
@@ -113,11 +124,11 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             row = batch.column(0).to_numpy()
             for w in hashed_words(batch.column(1)):
                 at, *rest = _stretches(w, length)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (row[at], *rest)], ["row", "first", "n", "anchor", "content"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (row[at], *rest)], ["row", "first", "n", "times", "anchor", "content"])
 
-    stretches = rows.mapInArrow(cut, "row long, first long, n long, anchor long, content long")
+    stretches = rows.mapInArrow(cut, "row long, first long, n long, times long, anchor long, content long")
     contents = stretches.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.first("row").alias("row"), F.first("first").alias("first"), F.first("n").alias("n")
+        F.sum("times").alias("copies"), F.first("row").alias("row"), F.first("first").alias("first"), F.first("n").alias("n")
     )
     anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("copies").alias("total")).where("total > 1")
     shared = stored(contents.join(anchors.drop("total"), "anchor"), "stretches")
@@ -142,17 +153,19 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     fetched = rows.join(wanted, "row").select("text", "wanted").mapInArrow(
         fetch, "content long, anchor long, copies long, slices int, words binary"
     )
-    inside = F.col("slice") == F.pmod("content", "slices")
-    group = F.when(F.col("slices") == 1, F.pmod(F.xxhash64("anchor"), F.lit(n_groups))).otherwise(F.xxhash64("anchor", "slice"))
-    dealt = fetched.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
-        group.alias("group"), "content", inside.alias("inside"), (F.col("copies") == 1).alias("asks"), "words"
-    )
+    # A stretch is searched for in every index of its anchor, and is in one of them, which
+    # all searches of the anchor come to. Both are dealt out, so a task holds a slice of each.
+    own, every = F.pmod("content", "slices").cast("int"), F.sequence(F.lit(0), F.col("slices") - 1)
+    searches = F.transform(every, lambda i: F.struct(i.alias("index"), own.alias("search"), (i == own).alias("inside"), (F.col("copies") == 1).alias("asks")))
+    indexed = F.transform(F.array_remove(every, own), lambda i: F.struct(own.alias("index"), i.alias("search"), F.lit(True).alias("inside"), F.lit(False).alias("asks")))
+    group = F.when(F.col("slices") == 1, F.pmod(F.xxhash64("anchor"), F.lit(n_groups))).otherwise(F.xxhash64("anchor", "index", "search"))
+    dealt = fetched.select("*", F.inline(F.concat(searches, indexed))).select(group.alias("group"), "content", "inside", "asks", "words")
     common = dealt.where("inside or asks").groupBy("group").applyInArrow(
         lambda table: _common_windows(table, length), "content long, windows binary"
     )
     # All windows of a stretch with copies are repeated; that is a null here.
     repeated = shared.where("copies > 1").select("content", F.lit(None).cast("binary").alias("windows")).union(common)
-    marks = stretches.join(repeated, "content").groupBy("row").agg(F.collect_set(F.struct("first", "n", "windows")).alias("marks"))
+    marks = stretches.join(repeated, "content").groupBy("row").agg(F.collect_set(F.struct("first", "n", "times", "windows")).alias("marks"))
 
     def take_out(texts: pa.Array, marks: pa.Array) -> pa.Array:
         counts, removed, left = [], [], []
@@ -161,9 +174,11 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             for i, (a, b) in enumerate(zip(w.bounds[:-1], w.bounds[1:])):
                 change = np.zeros(b - a + 1, np.int64)
                 for mark in lists[w.first + i] or ():
-                    windows = np.arange(mark["n"])
-                    if mark["windows"] is not None:
-                        windows = np.flatnonzero(np.unpackbits(np.frombuffer(mark["windows"], np.uint8), count=mark["n"]))
+                    if mark["windows"] is None:
+                        change[mark["first"]] += 1
+                        change[mark["first"] + mark["n"] * mark["times"] + length - 1] -= 1
+                        continue
+                    windows = np.flatnonzero(np.unpackbits(np.frombuffer(mark["windows"], np.uint8), count=mark["n"]))
                     np.add.at(change, windows + mark["first"], 1)
                     np.add.at(change, windows + mark["first"] + length, -1)
                 gone = np.cumsum(change)[:-1] > 0
