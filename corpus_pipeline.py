@@ -31,10 +31,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its five-word runs.
 
-    Of rows repeated as a whole, one stays.
+    Documents are told apart by id and text. So of near copies whose ids are missing or
+    the same, one stays too; a missing id comes after all others. Of rows repeated as a
+    whole, one stays. Different texts under one id all stay.
     """
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    text_key = F.xxhash64("text")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"), text_key.alias("kept_text"))
+    kept = near_duplicates(docs.select(row.alias("doc_id"), "text")).where("kept").select("doc_id.*")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text_key == F.col("kept_text"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
