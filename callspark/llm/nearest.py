@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 A pseudo-rotation (random signs, then a fast Hadamard transform, three times) turns unit
-vectors; the nearest signed axis is a vector's cell in a table. A query probes the cells
-whose axes are nearest to it, in several tables, and its candidates are ranked by their
-exact cosine.
+vectors; the nearest signed axis is a vector's cell in a table. Of the cells of all
+tables, a query probes those whose axes are nearest to it. Cosines are worked out only
+for the vectors found there, and rank them.
 
 The index is dealt out in parts with tables of their own. Parts grow with the data up to
 a fixed size, and queries stream past them, so neither has to fit into memory as a whole.
@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 
 from callspark.llm.vectors import matrix, units, usable
 
-N_TABLES = 4
-#: Share of a table's cells that a query probes. On random vectors, which have only
-#: distant neighbours, a quarter of the cells in four tables finds over 95 % of them.
-PROBED = 0.25
+N_TABLES = 32
+#: How many cells a query probes in all tables together, as a share of one table's cells.
+#: On random vectors, which have only distant neighbours, half as many cells as a table
+#: has hold a third of all vectors and over 95 % of the neighbours.
+PROBED = 0.5
+#: Products of a query and a candidate that are worked out at a time.
+PRODUCTS = 50_000
 #: An index has this many parts, or more if they would be larger than PART_ROWS.
 LEAST_PARTS = 48
 PART_ROWS = 200_000
-#: Rounding of the fast product that picks candidates for the exact one.
-SLACK = 1e-9
 
 
 class Rotations:
@@ -72,20 +73,23 @@ class _Part:
 
     def search(self, ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Triples of query, neighbour and cosine with every query's nearest in this part."""
-        near = x @ self.x.T
-        candidate = np.zeros(near.shape, bool)
+        axes = np.stack([self.rotations(x, table) for table in range(N_TABLES)], 1)
+        n_probed = max(1, int(axes.shape[2] * PROBED))
+        least = np.partition(axes.reshape(len(x), -1), -n_probed, 1)[:, -n_probed]
+        probed = axes >= least[:, None, None]
+        candidate = np.zeros((len(x), len(self.ids)), bool)
         for table, cells in enumerate(self.cells):
-            axes = self.rotations(x, table)
-            n_probed = max(1, int(axes.shape[1] * PROBED))
-            probed = np.zeros(axes.shape, bool)
-            np.put_along_axis(probed, np.argpartition(-axes, n_probed - 1, 1)[:, :n_probed], True, 1)
-            candidate |= probed[:, cells]
-        near[~candidate | (ids[:, None] == self.ids)] = -np.inf
-        k = min(self.k, near.shape[1])
-        least = np.partition(near, -k, 1)[:, -k]
-        query, found = np.nonzero((near >= least[:, None] - SLACK) & (near > -np.inf))
+            candidate |= probed[:, table, cells]
+        candidate &= ids[:, None] != self.ids
+        query, found = np.nonzero(candidate)
         # Summed alike for every pair, so equal vectors tie exactly.
-        return ids[query], self.ids[found], (x[query] * self.x[found]).sum(1)
+        steps = range(0, len(query), PRODUCTS)
+        score = np.concatenate([np.empty(0), *((x[query[s : s + PRODUCTS]] * self.x[found[s : s + PRODUCTS]]).sum(1) for s in steps)])
+        near = np.full(candidate.shape, -np.inf)
+        near[query, found] = score
+        k = min(self.k, near.shape[1])
+        best = score >= np.partition(near, -k, 1)[:, -k][query]
+        return ids[query[best]], self.ids[found[best]], score[best]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -93,7 +97,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
 
     Returns query_id, rank (from 1), the neighbour's id and score; ties go to the smaller
     id. A query is never its own neighbour. Rows without an id and vectors that are null,
-    zero, of another width than the first, or hold null or non-finite components take no
+    zero, of another width than most, or hold null or non-finite components take no
     part. An id that occurs more than once counts with its smallest vector. Without
     vectors or queries the result is empty.
     """
@@ -101,7 +105,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
         t.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("v")).where(F.col("id").isNotNull() & usable("v"))
         for t in (vectors, queries)
     )
-    size = vectors.agg(F.count("*").alias("rows"), F.min_by(F.size("v"), "id").alias("width")).first()
+    size = vectors.agg(F.count("*").alias("rows"), F.mode(F.size("v"), True).alias("width")).first()
     width = size.width or 1
     n_parts = max(LEAST_PARTS, -(-size.rows // PART_ROWS))
     parts = F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
@@ -132,7 +136,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
                 if index is None:
                     continue
                 asked, wanted = ids[new], x[a:b][new]
-                step = max(1, 4_000_000 // len(index.ids))
+                step = max(1, 4_000_000 // max(len(index.ids), 2 * N_TABLES * index.rotations.size))
                 for s in range(0, len(asked), step):
                     found = index.search(asked[s : s + step], wanted[s : s + step])
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "id", "score"])

@@ -66,13 +66,13 @@ def similar_vectors(
 
     Returns for each row its id, n_links (other rows linked directly), component_id (the
     smallest id reachable over links, its own included) and kept (whether that is its
-    own). Rows without a group, and vectors that are null, zero, of another width than the
-    first, or hold null or non-finite components, link with nothing. Repeated rows are
+    own). Rows without a group, and vectors that are null, zero, of another width than
+    most, or hold null or non-finite components, link with nothing. Repeated rows are
     rows of their own, so they link with each other. An empty table gives an empty result.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("v"), F.col(group).alias("group"))
     fit = F.col("group").isNotNull() & usable("v")
-    width = rows.where(fit).agg(F.min_by(F.size("v"), "id")).first()[0] or 1
+    width = rows.where(fit).agg(F.mode(F.size("v"), True)).first()[0] or 1
     fit &= F.size("v") == width
     # Equal vectors are one node, compared once.
     node = F.when(fit, F.xxhash64("group", F.transform("v", lambda x: x + F.lit(0).cast("float")))).alias("node")
