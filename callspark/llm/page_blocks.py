@@ -12,13 +12,14 @@ INLINE = set(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text is never shown as text.
-HIDDEN = set("head iframe noscript object script style svg template title".split())
+#: Elements whose text is never shown as text, or only in the controls of a form.
+HIDDEN = set("button datalist head iframe noscript object script select style svg template textarea title".split())
 #: Elements that can stand in a head; any other one, or text, ends a head left open.
 IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements that an opening one of the same kind closes, unless a list or table lies between.
 CLOSING = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 _NAMES = re.compile("[a-z]{2,}")
+_MARKUP = re.compile("<[!?/a-zA-Z]")
 
 
 class Block(NamedTuple):
@@ -84,6 +85,17 @@ class _Splitter(HTMLParser):
             self.parts.append(data)
             self.linked += self.links * len(data)
 
+    def parse_html_declaration(self, i: int) -> int:
+        if self.rawdata.startswith("<![", i):  # pages have no marked sections; browsers take them for comments
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
+    def close(self) -> None:
+        """End the page. A comment or tag that never ends reaches up to here and isn't text."""
+        if _MARKUP.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+
     def pop(self) -> str:
         tag = self.stack.pop().tag
         self.open_tags[tag] -= 1

@@ -1,6 +1,7 @@
 """Vector operators against all pairs, and main text on pages that the model has not seen."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from callspark.llm import similar_vectors
 from callspark.llm.example_pages import example_pages
@@ -40,6 +41,17 @@ def test_nearest_finds_most_true_neighbours(spark):
     assert nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_a_vector_of_another_width_leaves_the_rest_alone(spark):
+    vectors, _, _ = _vectors(spark)
+    cut = F.when(F.col("vec_id") == 0, F.slice("embedding", 1, 7)).otherwise(F.col("embedding"))
+    short = vectors.withColumn("embedding", cut)
+    asked = vectors.where("vec_id % 100 = 10")
+    found = nearest(short, asked)
+    assert found.count() == 4 * 5 and found.where("vec_id = 0").count() == 0
+    linked = {r.vec_id: r.n_links for r in similar_vectors.similar_vectors(short).collect()}
+    assert linked[0] == 0 and linked[5] >= 10
+
+
 def test_similar_vectors_match_all_pairs(spark, monkeypatch):
     vectors, x, label = _vectors(spark)
     linked = (x @ x.T >= 0.93) & (label[:, None] == label)
@@ -65,6 +77,19 @@ def test_main_text_of_unseen_pages(spark):
     assert [r[0] for r in odd.select(main_text(model)("html")).collect()] == ["A & B\nSome longer text that goes on.\nMore of it here.", "", ""]
 
 
+def test_markup_and_form_fields_are_not_text():
+    # Made-up pages with odd declarations, form controls, and markup that never ends.
+    for page, text in (
+        ("<p>One<![foo[x]]></p><![ x]><p>Two", ["One", "Two"]),
+        ("<![if !IE]><p>One</p><![endif]><!DOCTYPE", ["One"]),
+        ("<p>One</p><textarea>typed</textarea><select><option>A<option>B</select><button>Send</button><p>Two", ["One", "Two"]),
+        ("<p>One</p><!-- never <b>closed</b> <p>Two", ["One"]),
+        ("<p>One</p><a href='x", ["One"]),
+        ("<p>1 < 2 & 3 <", ["1 < 2 & 3 <"]),
+    ):
+        assert [b.text for b in split_page(page)] == text, page
+
+
 def test_a_head_ends_without_its_closing_tag():
     # Made-up pages; the closing tag of a head is optional.
     start = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><noscript><img src=x></noscript><script>s()</script>"
