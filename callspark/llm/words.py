@@ -10,12 +10,13 @@ the end; it is the same in every task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that are hashed together; a longer text is taken by itself.
+#: Bytes of text that are hashed together. A longer text is taken by itself, in pieces of this size.
 CHUNK_BYTES = 1 << 20
 
 _BASE = 0x5DEECE66D2B4A3C3
@@ -26,7 +27,6 @@ _VALUES_LOWER[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 class Words(NamedTuple):
@@ -52,14 +52,47 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
-    """The first n powers of the base and of its inverse, modulo 2**64."""
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            steps = np.full(max(n, CHUNK_BYTES), base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
-    return _powers
+@cache
+def _power_tables() -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the base and of its inverse, modulo 2**64, for the places of one piece."""
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 2**64)):
+        steps = np.full(CHUNK_BYTES + 1, base, np.uint64)
+        steps[0] = 1
+        tables.append(np.cumprod(steps, dtype=np.uint64))
+    return tables[0], tables[1]
+
+
+def _polynomials(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """For each span of symbols, the sum of their values times rising powers of the base.
+
+    Spans come in order, with rising starts and ends. `values` has each symbol's value;
+    without it, a symbol is its own.
+    """
+    power, inverse = _power_tables()
+    out = np.empty(len(starts), np.uint64)
+    size = len(power) - 1
+
+    def weighed(start: int, end: int) -> np.ndarray:
+        piece = symbols[start:end]
+        return (piece if values is None else values[piece]) * power[: end - start]
+
+    a = 0
+    while a < len(starts):
+        start = int(starts[a])
+        b = int(np.searchsorted(ends, start + size, "right"))
+        if b > a:
+            sums = np.zeros(int(ends[b - 1]) - start + 1, np.uint64)
+            np.cumsum(weighed(start, int(ends[b - 1])), out=sums[1:])
+            out[a:b] = (sums[ends[a:b] - start] - sums[starts[a:b] - start]) * inverse[starts[a:b] - start]
+        else:  # a span longer than a piece
+            b, total = a + 1, 0
+            for at in range(start, int(ends[a]), size):
+                part = weighed(at, min(at + size, int(ends[a])))
+                total += int(part.sum(dtype=np.uint64)) * pow(_BASE, at - start, 2**64)
+            out[a] = total % 2**64
+        a = b
+    return out
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,10 +125,7 @@ def _hash(data: np.ndarray, offsets: np.ndarray, first: int, lower: bool, apart:
     edge[offsets] = True
     starts = np.flatnonzero(edge[:-1] & ~space)
     ends = np.flatnonzero(edge[1:] & ~space) + 1
-    power, inverse = _power_tables(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_VALUES_LOWER if lower else _VALUES)[data] * power[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = mix(_polynomials(data, starts, ends, _VALUES_LOWER if lower else _VALUES))
     return Words(first, np.searchsorted(starts, offsets), hashes, starts, ends, data, offsets)
 
 
@@ -117,8 +147,5 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span of consecutive words, for spans of any length."""
-    power, inverse = _power_tables(len(hashes) + 1)
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * power[: len(hashes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    """A hash of each span of consecutive words, for spans of any length in order."""
+    return mix(_polynomials(hashes, starts, ends) + (ends - starts).astype(np.uint64))

@@ -7,12 +7,12 @@ import sys
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from callspark.llm import full_text_index, packing, quality, repeated_passages, sentencepieces, toxicity
+from callspark.llm import full_text_index, packing, quality, repeated_passages, sentencepieces, token_files, toxicity, words
 from callspark.llm.near_duplicates import near_duplicates
-from callspark.llm.token_files import document_token_counts
 
 SCHEMA = "doc_id long, text string, row string, component long"
 
@@ -30,7 +30,7 @@ def texts():
                 words[r.randrange(len(words))] = word()
             made.append("\n".join(words))
     made += [f"{made[i]} {made[3]} {made[i + 1]}" for i in range(30, 36)]
-    return [*made, None, "", " \t ", "one", "one", "Two words", "again " * 400]
+    return [*made, None, "", " \t ", "one", "one", "Two words", "again " * 400, "over and again " * 60]
 
 
 @pytest.fixture(scope="module")
@@ -159,13 +159,62 @@ def test_pieces_equal_the_library(spark, docs, texts):
         assert (r.ids, r.back) == (ids, model.decode(ids))
 
 
-def test_token_counts_across_blocks(spark, tmp_path):
+@pytest.mark.parametrize("block", [1, 10, 1 << 21])
+def test_token_counts_across_blocks(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(token_files, "BLOCK_TOKENS", block)
     r = np.random.default_rng(2)
-    lengths = [0, 1, 5000, 3, 0, 70_000]
-    tokens = np.concatenate([np.append(r.integers(1, 60_000, n), 0) for n in lengths]).astype("<u2")
-    (tmp_path / "tokens.bin").write_bytes(tokens.tobytes())
-    found = document_token_counts(spark, str(tmp_path), end_id=0).collect()
-    assert sorted(x.n_tokens for x in found) in (sorted(lengths), sorted(n + 1 for n in lengths))
+    lengths = [0, 1, 25, 3, 0, 0, 9, 10, 70]
+    tokens = np.concatenate([np.append(r.integers(1, 60_000, n), 0) for n in lengths]).astype("<u2").tobytes()
+    (tmp_path / "closed.bin").write_bytes(tokens)
+    (tmp_path / "open.bin").write_bytes(tokens[:-2])  # the last document has no end id
+    (tmp_path / "odd.bin").write_bytes(tokens + b"x")  # half a token too many
+    (tmp_path / "short.bin").write_bytes(b"x")
+    (tmp_path / "empty.bin").write_bytes(b"")
+    starts = np.cumsum([0, *(n + 1 for n in lengths[:-1])]).tolist()
+    found = {}
+    for x in token_files.document_token_counts(spark, str(tmp_path), end_id=0).orderBy("file", "number").collect():
+        found.setdefault(os.path.basename(x.file), []).append((x.number, x.start, x.n_tokens))
+    assert found == dict.fromkeys(["closed.bin", "odd.bin", "open.bin"], list(zip(range(len(lengths)), starts, lengths)))
+
+
+def test_storage_names_that_pyarrow_knows():
+    assert token_files.arrow_uri("s3a://bucket/s3a:x") == "s3://bucket/s3a:x"
+    assert token_files.arrow_uri("file:/data/x") == "file:/data/x"
+
+
+def test_long_texts_hash_alike_in_pieces(monkeypatch):
+    column = pa.array(["Some words of différent lengths, and one-that-is-longer-than-a-piece " * 3, None, "", " x "])
+
+    def hashes():
+        words._power_tables.cache_clear()
+        found = np.concatenate([w.hashes for w in words.hashed_words(column)])
+        return found, words.span_hashes(found, np.arange(14), np.arange(14) + 8)
+
+    whole = hashes()
+    for size in (4, 16):
+        monkeypatch.setattr(words, "CHUNK_BYTES", size)
+        assert all((a == b).all() for a, b in zip(whole, hashes()))
+    monkeypatch.undo()
+    words._power_tables.cache_clear()
+
+
+def test_a_group_that_is_often_insulted_is_not_toxic_by_itself(spark):
+    # Made-up labelled sentences: most that name immigrants are abusive, those that name citizens are not.
+    r = random.Random(3)
+    fill = lambda n: " ".join(r.choice("the a town market street harvest music opened near with their new".split()) for _ in range(n))
+    rows = []
+    for i in range(600):
+        group, insult = ("immigrants", "idiots") if i % 3 == 0 else ("citizens", "") if i % 3 == 1 else ("", r.choice(["idiots", "", "", ""]))
+        rows.append((i, f"{fill(6)} {group} {fill(3)} {insult} {fill(4)}", int(bool(insult))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    neutral = spark.createDataFrame([(f"{fill(5)} immigrants {fill(7)}",) for _ in range(12)], "text string")
+
+    def mean(penalty):
+        model = toxicity.fit_toxicity(docs.drop("toxic"), docs.drop("text"), swap_penalty=penalty)
+        return neutral.select(F.avg(toxicity.toxicity_score(spark, model)("text"))).first()[0]
+
+    without, with_penalty = mean(0.0), mean(toxicity.SWAP_PENALTY)
+    assert with_penalty < 0.5 * without
 
 
 def test_a_long_text_does_not_hide_abuse(spark):
