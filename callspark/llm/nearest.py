@@ -22,9 +22,9 @@ from callspark.llm.vectors import matrix, units, usable
 
 N_TABLES = 32
 #: How many cells a query probes in all tables together, as a share of one table's cells.
-#: On random vectors, which have only distant neighbours, half as many cells as a table
-#: has hold a third of all vectors and over 95 % of the neighbours.
-PROBED = 0.5
+#: On random vectors, which have only distant neighbours, three quarters as many cells as
+#: a table has hold under half of all vectors and over 95 % of the neighbours.
+PROBED = 0.75
 #: Products of a query and a candidate that are worked out at a time.
 PRODUCTS = 50_000
 #: An index has this many parts, or more if they would be larger than PART_ROWS.
