@@ -186,7 +186,7 @@ def class_scores(docs: DataFrame, learns: Column, column: str = "text") -> DataF
     each time. Without learning texts all tokens are unknown, with the score 0. An empty
     table gives an empty result.
     """
-    parts = stored(_parts(docs, F.coalesce(learns, F.lit(False)), column), "parts")
+    parts = stored(_parts(docs, F.coalesce(learns, F.lit(False)), column), "parts", large_rows=True)
     vocabulary = stored(_vocabulary(parts), "vocabulary")
     classes = vocabulary.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     total, n_words = int(classes["n"].sum()), int(classes["words"].sum())

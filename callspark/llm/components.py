@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from callspark.session import run_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: For rows of many megabytes: each is written out at once and read by itself. Else Parquet's
+#: writer holds a hundred rows before it looks at their size, and its reader takes thousands.
+LARGE_ROWS = {
+    "parquet.block.size": 1 << 20, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,
+    "parquet.page.size.row.check.min": 1,
+}
+
+
+def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write a step to the shared scratch folder and read it back.
 
     Later steps then start from the files, even if executors are lost.
     """
     folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.options(**LARGE_ROWS if large_rows else {}).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -6,10 +6,12 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from callspark.llm import class_scores as model
+from callspark.llm.components import stored
 from callspark.llm.word_classes import exchanged
 
 SCHEMA = "doc_id long, text string, class string, n long"
@@ -76,3 +78,10 @@ def test_exchange_finds_the_kinds_of_words():
     classes, joint = exchanged(np.pad(pairs, (0, 1)), 3)
     assert len(set(zip(kinds, classes))) == 3
     assert joint.sum() == pairs.sum()
+
+
+def test_large_rows_are_stored_and_read_one_by_one(spark):
+    digests = "transform(sequence(1, 60000), x -> sha2(concat(id, ' ', x), 256))"
+    rows = spark.range(5, numPartitions=1).selectExpr("id", f"array_join({digests}, '') AS text")
+    (file,) = stored(rows, "rows", large_rows=True).inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).num_row_groups == 5
