@@ -5,8 +5,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from callspark.functions.durations import duration_from_length, duration_from_words
-from callspark.functions.scoring import analyze_sentiment, detect_conversion, extract_upsell
+from callspark.functions.durations import duration_from_length, duration_from_words, word_count
+from callspark.functions.scoring import _alternation, analyze_sentiment, detect_conversion, extract_upsell
 from callspark.functions.text import clean_text, normalize_agent_name, strip_whitespace
 from callspark.functions.timestamps import format_landing_timestamp, parse_timestamp
 
@@ -197,3 +197,16 @@ def test_sentiment_plan_tokenises_once(spark):
     df = spark.createDataFrame([(1, "not happy")], "i int, transcript_text string")
     plan = analyze_sentiment(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_words_are_counted_between_all_white_space(spark):
+    characters = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    texts = spark.createDataFrame([(f"a{c}b  c{c}{c} d",) for c in characters], "text string")
+    counted = texts.select("text", word_count(F.col("text")).alias("n")).collect()
+    assert [row.text for row in counted if row.n != len(row.text.split())] == []
+
+
+def test_phrase_patterns_look_at_the_next_letter_first():
+    assert _alternation((r"(?:big|old)\s+car", r"yes.*(?:now|soon)")).startswith("(?d)(?=[boy])(?:")
+    for pattern in (r"x?yes", r"(?:a|b)?c", "a|b", r"\(a|b\)", "(?i)yes", "[ab]c"):  # may begin otherwise
+        assert "(?=" not in _alternation((pattern, "ok"))
