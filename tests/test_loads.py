@@ -258,3 +258,17 @@ def test_stop_between_any_two_steps_loses_no_pending_call(spark, scratch, small_
     facts = wh.read("call_facts")
     assert facts.count() == facts.select("call_id").distinct().count() == before + history["scored"]
     assert history["scored"] + history["quarantined_amount_overflow"] == expected
+
+
+def test_staged_days_lie_in_folders_of_their_own(spark, scratch):
+    days = spark.range(6).selectExpr("id", "date_add(DATE'2025-01-01', int(id % 3)) AS day")
+    staged = Warehouse(spark, scratch).stage(days, by="day")
+    assert {path.split("/")[-2] for path in staged.inputFiles()} == {f"day=2025-01-0{n}" for n in (1, 2, 3)}
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, days.collect()))
+
+
+def test_appended_rows_are_read_up_to_a_position(spark, scratch):
+    wh = Warehouse(spark, scratch, schemas={"numbers": spark.range(1).schema})
+    for n in range(3):
+        wh.append("numbers", spark.range(n, n + 1))
+    assert [row.id for row in wh.appended_since("numbers", 1, 2).collect()] == [1]
