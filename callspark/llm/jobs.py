@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callspark.functions.once import computed_once
 from callspark.llm import packing, quality, sentencepieces, toxicity
 from callspark.llm.class_scores import class_scores
 from callspark.llm.example_pages import example_pages
@@ -51,7 +52,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encode, decode = sentencepieces.encoder(spark, model_file), sentencepieces.decoder(spark, model_file)
-    encoded = _table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    encoded = computed_once(_table(spark, tables_dir, "documents"), {"ids": encode("text")})
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -62,6 +62,17 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(pieces, byte_ids[0], model.eos_id(), surfaces, digest)
 
 
+class KnownWords(dict):
+    """The ids of words; those not in it are encoded when they are looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        return self.encode(word)
+
+
 class Encoder:
     """Encodes texts with one vocabulary, remembering common words."""
 
@@ -91,9 +102,10 @@ class Encoder:
         self.reach = max(map(len, self.longest), default=1)
         self.words = re.compile(self.word_pattern())
         self.ids = {piece: np.int32(i).tobytes() for piece, (i, _) in self.pieces.items()}
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords(self.word)
         self.older: dict[str, bytes] = {}  # of these, words still in use are taken over
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.fits: dict[str, dict[str, bool]] = {}  # by the left and the right piece
+        self.n_fits = 0
 
     def word_pattern(self) -> str:
         """What cuts texts where no piece of this vocabulary reaches across.
@@ -123,9 +135,11 @@ class Encoder:
 
     def compatible(self, left: str, right: str) -> bool:
         """Whether merging the two texts anew leaves these two pieces side by side."""
-        if len(self.fits) >= CACHE_ENTRIES:
+        if self.n_fits >= CACHE_ENTRIES:
             self.fits.clear()
-        apart = self.fits[left, right] = self._stay_apart(left, right)
+            self.n_fits = 0
+        self.n_fits += 1
+        apart = self.fits.setdefault(left, {})[right] = self._stay_apart(left, right)
         return apart
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -146,25 +160,30 @@ class Encoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text, by backtracking from the longest match at each position."""
-        failed = bytearray(len(text) // 8 + 1)
-        fits, shorter, matched, size = self.fits, self.shorter, self.automaton.longest_prefix, len(text)
+        failed = None  # most words need no backtracking, and no bitfield
+        fits, shorter, longest, reach = self.fits, self.shorter, self.longest, self.reach
+        matched, size = self.automaton.longest_prefix, len(text)
         taken, before, at = [], "", 0
         while at < size:
-            ahead = text[at : at + self.reach]
-            piece = self.longest.get(ahead[: matched(ahead)], text[at])
+            ahead = text[at : at + reach]
+            piece = longest.get(ahead[: matched(ahead)]) or text[at]
+            beside = fits.get(before, {})
             while True:
                 while piece:
                     end = at + len(piece)
-                    if not failed[end >> 3] >> (end & 7) & 1 and (
-                        not before or (fits[before, piece] if (before, piece) in fits else self.compatible(before, piece))
-                    ):
-                        break
+                    if failed is None or not failed[end >> 3] >> (end & 7) & 1:
+                        fit = beside.get(piece) if before else True
+                        if fit or (fit is None and self.compatible(before, piece)):
+                            break
                     piece = shorter.get(piece, "")
                 else:
+                    if failed is None:
+                        failed = bytearray(size // 8 + 1)
                     failed[at >> 3] |= 1 << (at & 7)
                     last = taken.pop()
                     at -= len(last)
                     before = taken[-1] if taken else ""
+                    beside = fits.get(before, {})
                     piece = shorter.get(last, "")
                     continue
                 break
@@ -179,10 +198,12 @@ class Encoder:
     def word(self, text: str) -> bytes:
         """The ids of a word as 32-bit integers."""
         ids = self.ids
-        packed = self.older.get(text) or b"".join([ids[piece] if piece in ids else self.bytes_of(piece) for piece in self.split(text)])
+        packed = self.known.get(text) or self.older.get(text)
+        if not packed:
+            packed = b"".join([ids[piece] if piece in ids else self.bytes_of(piece) for piece in self.split(text)])
         if len(text) <= CACHED_LENGTH:
             if len(self.known) >= CACHE_ENTRIES:
-                self.older, self.known = self.known, {}
+                self.older, self.known = self.known, KnownWords(self.word)
             self.known[text] = packed
         return packed
 
@@ -190,8 +211,7 @@ class Encoder:
         """The ids of a whole text, without an end id."""
         if not text:
             return b""
-        known, word = self.known.get, self.word
-        return b"".join([known(w) or word(w) for w in self.words.findall(SPACE + text.replace("▁", SPACE))])
+        return b"".join(map(self.known.__getitem__, self.words.findall(SPACE + text.replace("▁", SPACE))))
 
 
 _encoders: dict[str, Encoder] = {}
@@ -223,11 +243,16 @@ def _each_byte(error: UnicodeError) -> tuple[str, int]:
 codecs.register_error("replace_each_byte", _each_byte)
 
 
-def decoded(ids: list[int], surfaces: list[bytes]) -> str:
-    """The text of some ids; bytes that form no character become U+FFFD each."""
-    data = b"".join([surfaces[i] for i in ids])
-    first = next((surfaces[i] for i in ids if surfaces[i]), b"")
-    return data[first.startswith(b" ") :].decode("utf-8", "replace_each_byte")
+def decoded(rows: pa.ListArray, surfaces: pa.LargeBinaryArray) -> list[str]:
+    """The texts of lists of ids; bytes that form no character become U+FFFD each."""
+    first, last = rows.offsets[0].as_py(), rows.offsets[-1].as_py()
+    pieces = surfaces.take(rows.values[first:last])
+    _, ends, data = pieces.buffers()
+    ends = np.frombuffer(ends, np.int64)[pieces.offset :]
+    cuts = ends[rows.offsets.to_numpy() - first].tolist()
+    data = memoryview(data or b"")
+    texts = [bytes(data[start:end]) for start, end in zip(cuts, cuts[1:])]
+    return [t[t.startswith(b" ") :].decode("utf-8", "replace_each_byte") for t in texts]
 
 
 def decoder(spark, model_file: str) -> Callable[[Column], Column]:
@@ -237,6 +262,6 @@ def decoder(spark, model_file: str) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         codecs.register_error("replace_each_byte", _each_byte)
-        return pa.array([decoded(r.values.to_numpy().tolist() if r.is_valid else [], shared.value) for r in rows], pa.string())
+        return pa.array(decoded(rows, pa.array(shared.value, pa.large_binary())), pa.string())
 
     return decode

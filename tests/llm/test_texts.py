@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from callspark.llm import full_text_index, packing, quality, repeated_passages, sentencepieces, token_files, toxicity, words
+from callspark.llm import full_text_index, jobs, packing, quality, repeated_passages, sentencepieces, token_files, toxicity, words
 from callspark.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, row string, component long"
@@ -159,6 +159,13 @@ def test_pieces_equal_the_library(spark, docs, texts):
         assert (r.ids, r.back) == (ids, model.decode(ids))
 
 
+def test_texts_are_encoded_once(spark, tables):
+    if not os.path.exists(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")):
+        pytest.skip("TOKENIZER_DIR names no folder with this vocabulary")
+    plan = jobs.token_digests(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("encode(text") == 1
+
+
 @pytest.mark.parametrize("block", [1, 10, 1 << 21])
 def test_token_counts_across_blocks(spark, tmp_path, monkeypatch, block):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", block)
