@@ -5,10 +5,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from callspark.functions import scoring
 from callspark.functions.durations import duration_from_length, duration_from_words, word_count
 from callspark.functions.scoring import _alternation, analyze_sentiment, detect_conversion, extract_upsell
 from callspark.functions.text import clean_text, normalize_agent_name, strip_whitespace
 from callspark.functions.timestamps import format_landing_timestamp, parse_timestamp
+from callspark.operators import validate
+from callspark.plans import load
+from callspark.rules import DEFAULT_RULES, ScoringRules
 
 
 # Transcript snippets, names and times below are made up for the tests.
@@ -210,3 +214,9 @@ def test_phrase_patterns_look_at_the_next_letter_first():
     assert _alternation((r"(?:big|old)\s+car", r"yes.*(?:now|soon)")).startswith("(?d)(?=[boy])(?:")
     for pattern in (r"x?yes", r"(?:a|b)?c", "a|b", r"\(a|b\)", "(?i)yes", "[ab]c"):  # may begin otherwise
         assert "(?=" not in _alternation((pattern, "ok"))
+
+
+def test_columns_of_small_loads_are_built_once():
+    assert scoring._sentiment_steps(DEFAULT_RULES) is scoring._sentiment_steps(DEFAULT_RULES)
+    assert validate._classifying_columns() is validate._classifying_columns()
+
