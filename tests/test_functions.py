@@ -220,3 +220,16 @@ def test_columns_of_small_loads_are_built_once():
     assert scoring._sentiment_steps(DEFAULT_RULES) is scoring._sentiment_steps(DEFAULT_RULES)
     assert validate._classifying_columns() is validate._classifying_columns()
 
+
+def test_one_odd_character_is_enough_for_cleaning(spark):
+    odd = [chr(c) for c in (*range(32), *range(127, 161), 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+    rows = spark.createDataFrame([(c, f"a{c}b") for c in odd], "c string, t string")
+    found = rows.select("c", clean_text(F.col("t")), word_count(F.col("t"))).collect()
+    assert [tuple(r) for r in found] == [(c, "a b", 2) if c.isspace() else (c, "ab", 1) for c in odd]
+
+
+def test_loads_stage_each_transcript_once(spark):
+    fields = "source_file string, line_no int, call_id string, agent_name string, timestamp string, transcript_text string, landed_at timestamp_ntz"
+    staged = load._classified(validate.landed_from_records(spark.createDataFrame([], fields)))
+    assert {"payload", "transcript_text", "raw_call_id"} < set(staged.columns)
+    assert "raw_transcript_text" not in staged.columns
