@@ -233,3 +233,15 @@ def test_loads_stage_each_transcript_once(spark):
     staged = load._classified(validate.landed_from_records(spark.createDataFrame([], fields)))
     assert {"payload", "transcript_text", "raw_call_id"} < set(staged.columns)
     assert "raw_transcript_text" not in staged.columns
+
+
+def test_negators_count_at_every_distance_of_the_window(spark):
+    rules = ScoringRules(negation_window=3)
+    df = spark.createDataFrame([("not a b great",), ("not a b c great",), ("",), (None,), ("great",), ("no bad bad",)], "transcript_text string")
+    found = analyze_sentiment(df, rules=rules).select("positive_keywords_count", "negative_keywords_count").collect()
+    assert [tuple(r) for r in found] == [(0, 1), (1, 0), (0, 0), (0, 0), (1, 0), (2, 0)]
+
+
+def test_only_lexicon_words_are_folded(spark):
+    plan = analyze_sentiment(spark.createDataFrame([("x",)], "transcript_text string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "aggregate(filter(" in plan
