@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callspark.functions import scoring
 from callspark.functions.durations import duration_from_length, duration_from_words, word_count
 from callspark.functions.scoring import _alternation, analyze_sentiment, detect_conversion, extract_upsell
-from callspark.functions.text import clean_text, normalize_agent_name, strip_whitespace
+from callspark.functions.text import clean_text, even_spacing, normalize_agent_name, strip_whitespace
 from callspark.functions.timestamps import format_landing_timestamp, parse_timestamp
 from callspark.operators import validate
 from callspark.plans import load
@@ -245,3 +245,13 @@ def test_negators_count_at_every_distance_of_the_window(spark):
 def test_only_lexicon_words_are_folded(spark):
     plan = analyze_sentiment(spark.createDataFrame([("x",)], "transcript_text string"))._jdf.queryExecution().optimizedPlan().toString()
     assert "aggregate(filter(" in plan
+
+
+def test_texts_are_searched_for_odd_spacing_once(spark):
+    assert str(word_count(F.col("text"))).count("RLIKE") == 1
+
+
+def test_even_spacing_leaves_one_space_for_each_run(spark):
+    # Odd spacing made up for this test.
+    texts = spark.createDataFrame([("a \t b  c  d\x1c\ne \x00 f",)], "text string")
+    assert texts.select(even_spacing(F.col("text"))).first()[0] == "a b c d e \x00 f"
