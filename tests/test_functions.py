@@ -247,6 +247,11 @@ def test_only_lexicon_words_are_folded(spark):
     assert "aggregate(filter(" in plan
 
 
+def test_patterns_are_only_tried_where_three_letters_fit():
+    assert "(?=[boy][eil][dgs])" in _alternation((r"(?:big|old)\s+car", r"yes.*(?:now|soon)"))
+    assert "(?=[io])(?:i'm" in _alternation((r"i'm\s+in", r"ok"))
+
+
 def test_texts_are_searched_for_odd_spacing_once(spark):
     assert str(word_count(F.col("text"))).count("RLIKE") == 1
 
