@@ -272,3 +272,25 @@ def test_appended_rows_are_read_up_to_a_position(spark, scratch):
     for n in range(3):
         wh.append("numbers", spark.range(n, n + 1))
     assert [row.id for row in wh.appended_since("numbers", 1, 2).collect()] == [1]
+
+
+def test_listing_a_table_takes_no_more_calls_with_more_folders(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/listed")
+    client = spark.sparkContext._gateway._gateway_client
+    sent, send = [], client.send_command
+
+    def counted(command, *args, **kwargs):
+        if not command.startswith("m\n"):  # releasing an object, whenever Python collects it
+            sent.append(command)
+        return send(command, *args, **kwargs)
+
+    calls = []
+    for folders in (1, 4):
+        while len(wh.segments("quarantine")) < folders:
+            wh.append("quarantine", wh.empty("quarantine"))
+        with monkeypatch.context() as patched:
+            patched.setattr(client, "send_command", counted)
+            sent.clear()
+            assert [seq for seq, _, _ in wh.segments("quarantine")] == list(range(1, folders + 1))
+            calls.append(len(sent))
+    assert calls[0] == calls[1] > 0
