@@ -253,7 +253,7 @@ def test_patterns_are_only_tried_where_three_letters_fit():
 
 
 def test_texts_are_searched_for_odd_spacing_once(spark):
-    assert str(word_count(F.col("text"))).count("RLIKE") == 1
+    assert str(word_count(F.col("text"))).count("rlike(") == 1
 
 
 def test_even_spacing_leaves_one_space_for_each_run(spark):
