@@ -196,6 +196,26 @@ def test_daily_loads_count_what_one_load_counts(spark, scratch, small_tables):
     assert sorted(map(tuple, quarantine_report(days.read("quarantine")).collect())) == before
 
 
+def test_daily_loads_go_through_each_step_together(spark, scratch):
+    """However many dates a landing has, each table is written once, with each date's own time."""
+    # Records made up for this test: c2 arrives on two days, and one line without a name lands twice.
+    days = [dt.datetime(2025, 1, day, 9) for day in (1, 2, 5)]
+    calls = [("c1", 0), ("c2", 1), ("c2", 2), ("c3", 2)]
+    rows = [("a.jsonl", n, call, "Bo Kim", "2025-01-01 08:00:00", "Go ahead", days[day]) for n, (call, day) in enumerate(calls)]
+    rows += [("b.jsonl", 1, "c4", None, "2025-01-01 08:00:00", "Hello", days[day]) for day in (0, 2)]
+    columns = "source_file string, line_no int, call_id string, agent_name string, timestamp string, transcript_text string, landed_at timestamp_ntz"
+    wh = Warehouse(spark, scratch)
+    load.load_days(wh, spark.createDataFrame(rows, columns), None)
+
+    assert [len(wh.segments(table)) for table in ("stored_calls", "call_facts", "quarantine")] == [1, 1, 1]
+    ends = [dt.datetime(2025, 1, day) for day in (2, 3, 6)]
+    for table in ("stored_calls", "call_facts"):
+        assert {r.call_id: r.created_at for r in wh.read(table).collect()} == dict(zip(("c1", "c2", "c3"), ends))
+    assert sorted(r.quarantined_at for r in wh.read("quarantine").collect()) == [ends[0], ends[2]]
+    history = {r.run_ts: (r.records_read, r.rejected_missing_field, r.duplicates, r.stored, r.scored) for r in wh.read("load_history").collect()}
+    assert history == dict(zip(ends, [(2, 1, 0, 1, 1), (1, 0, 0, 1, 1), (3, 1, 1, 1, 1)]))
+
+
 def test_history_counts_what_a_stopped_load_did(spark, scratch, small_tables):
     records = spark.read.parquet(f"{small_tables}/call_records.parquet")
     wh = Warehouse(spark, scratch)
