@@ -314,3 +314,10 @@ def test_listing_a_table_takes_no_more_calls_with_more_folders(spark, scratch, m
             assert [seq for seq, _, _ in wh.segments("quarantine")] == list(range(1, folders + 1))
             calls.append(len(sent))
     assert calls[0] == calls[1] > 0
+
+
+def test_empty_tables_start_no_tasks(spark, scratch):
+    """A load that found nothing in a table doesn't read it with tasks."""
+    empty = Warehouse(spark, scratch).empty("call_facts")
+    assert empty.schema == Warehouse(spark, scratch).schema("call_facts")
+    assert "LocalRelation <empty>" in empty._jdf.queryExecution().optimizedPlan().toString()
